@@ -317,3 +317,21 @@ def open_at(business: DataFrame, day: str = "Friday", minute: int = 23 * 60) ->
 def open_late_restaurants(spark: SparkSession, data_dir: str, day: str = "Friday",
                           minute: int = 23 * 60) -> DataFrame:
     return open_at(_business(spark, data_dir), day, minute)
+
+
+# --- sketches ------------------------------------------------------------------------------
+
+def approx_review_count_quantiles_by_city(spark: SparkSession, data_dir: str,
+                                          accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of review counts per (city, state).
+
+    ``percentile_approx`` keeps a mergeable quantile summary per partition, so a
+    large city never gathers its rows in one task; rank error is at most
+    1/accuracy of the group size.
+    """
+    b = distinct_businesses(_business(spark, data_dir)).where(F.col("review_count").isNotNull())
+    q = F.percentile_approx("review_count", [0.5, 0.9], accuracy)
+    return b.groupBy("city", "state").agg(F.count(F.lit(1)).alias("businesses"),
+                                          q.alias("_q")).select(
+        "city", "state", "businesses", F.col("_q")[0].cast("int").alias("p50"),
+        F.col("_q")[1].cast("int").alias("p90"))
