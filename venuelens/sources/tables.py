@@ -57,9 +57,14 @@ def read_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = False, sep: str = ",", infer: bool = False) -> DataFrame:
-    """CSV with a declared schema (columns named by position when headerless)."""
-    reader = spark.read.option("header", header).option("sep", sep)
+             header: bool = False, sep: str = ",", infer: bool = False,
+             multi_line: bool = False) -> DataFrame:
+    """CSV with a declared schema (columns named by position when headerless).
+
+    ``multi_line`` allows quoted values with line breaks; it keeps each file
+    in one task, so it is off unless asked for.
+    """
+    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
