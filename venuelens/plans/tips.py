@@ -41,18 +41,23 @@ def clean_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(load(spark, data_dir, "tip"))
 
 
-def tips_of_names(tip: DataFrame, business: DataFrame, names: DataFrame) -> DataFrame:
-    """Cleaned text of every tip about a business bearing one of ``names``.
+def tips_about(tip: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Cleaned text of every tip about one of the ``chosen`` businesses.
 
-    Businesses with null categories are not selected; every branch of a name
-    counts and repeated tips stay repeated.
+    Every tip row counts, so repeated tips stay repeated; repeated business
+    rows do not matter (a semi-join).
     """
-    chosen = business.where(F.col("categories").isNotNull()).join(names, on="name",
-                                                                  how="left_semi")
     about = tip.join(chosen.select("business_id"), on="business_id", how="left_semi")
     return about.select(clean_text(F.col("text")).alias("text"))
 
 
+def tips_of_names(tip: DataFrame, business: DataFrame, names: DataFrame) -> DataFrame:
+    """Cleaned tips about businesses with non-null categories bearing one of ``names``."""
+    chosen = business.where(F.col("categories").isNotNull()).join(names, on="name",
+                                                                  how="left_semi")
+    return tips_about(tip, chosen)
+
+
 def top_restaurant_tips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Cleaned tips about businesses sharing a name with a top-rated restaurant."""
     tip, business = _tables(spark, data_dir)
@@ -65,8 +70,8 @@ def named_business_tips(spark: SparkSession, data_dir: str,
                         name: str = "Copper Kettle") -> DataFrame:
     """Cleaned tips about the businesses bearing exactly ``name``."""
     tip, business = _tables(spark, data_dir)
-    names = spark.createDataFrame([(name,)], "name string")
-    return tips_of_names(tip, business, F.broadcast(names))
+    chosen = business.where(F.col("categories").isNotNull() & (F.col("name") == name))
+    return tips_about(tip, chosen)
 
 
 def term_counts(texts: DataFrame, column: str = "text", *by: str) -> DataFrame:
