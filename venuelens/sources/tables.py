@@ -19,12 +19,21 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{ext}"
 
 
-def load(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+INPUT_FORMAT_SETTING = "venuelens.input.format"
+
+
+def load(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read one delivered table with its declared schema.
 
-    ``fmt="json"`` reads JSON lines; fields absent from a line become null.
+    The format is ``fmt`` or else the session setting ``venuelens.input.format``
+    (``parquet`` by default).  ``json`` reads JSON lines with the declared
+    schema (absent fields become null); ``raw_json`` reads the lines as text
+    and picks the declared fields from each one.
     """
     schema = SCHEMAS[name]
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_SETTING, "parquet")
+    if fmt == "raw_json":
+        return read_raw_table(spark, table_path(data_dir, name, "json"), name)
     path = table_path(data_dir, name, fmt)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
