@@ -29,28 +29,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     ``vertices`` has an ``id`` column, ``edges`` has ``src`` and ``dst``
     (direction is ignored).  Each round a vertex takes the smallest label
     among itself and its neighbours; rounds stop when no label changes, which
-    takes about as many rounds as the graph's diameter.
+    takes about as many rounds as the graph's diameter.  Each round carries a
+    vertex's previous label along, so the change count is read from the
+    round's own (checkpointed) result.
     """
     checkpoint_root(vertices.sparkSession)
     links = undirected(edges).checkpoint()
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
     for iteration in range(1, max_iterations + 1):
         offered = links.join(labels.withColumnRenamed("id", "dst"), on="dst").select(
-            F.col("src").alias("id"), "component")
-        best = labels.unionByName(offered).groupBy("id").agg(
-            F.min("component").alias("component"))
+            F.col("src").alias("id"), "component", F.lit(None).cast("string").alias("_old"))
+        own = labels.select("id", "component", F.col("component").alias("_old"))
+        best = own.unionByName(offered).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("_old").alias("_old"))
         if iteration % checkpoint_every == 0:
             best = best.checkpoint()
-        changed = best.alias("n").join(labels.alias("o"), on="id").where(
-            F.col("n.component") < F.col("o.component")).count()
-        labels = best
+        changed = best.where(F.col("component") < F.col("_old")).count()
+        labels = best.select("id", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_iterations} rounds")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-6, check_every: int = 10,
+             tolerance: float = 1e-5, check_every: int = 10,
              max_iterations: int = 1000) -> DataFrame:
     """Stationary scores of a random walk that follows an out-link with
     probability ``damping`` and otherwise jumps to a uniform vertex; a vertex
@@ -59,23 +61,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     The walk's scores are proportional to y = 1 + damping * P^T y, where P
     spreads a vertex's value evenly over its out-links and lets the value of
     vertices without out-links vanish; normalising y afterwards restores the
-    mass of those vertices.  Iterating y needs no global value per round, so
-    rounds run back to back and only every ``check_every`` rounds is the
-    largest relative change measured, on a checkpointed result.
+    mass of those vertices.  Iterating y needs no global value per round, and
+    a vertex without in-links keeps y = 1, so each round only carries the
+    values of link targets: one join and one aggregation over the links.
+    Every ``check_every`` rounds the values are checkpointed and iteration
+    stops once the largest relative change over those rounds is below
+    ``tolerance``; with the walk contracting by ``damping`` per round, the
+    remaining error is then about a quarter of ``tolerance``.
     """
     checkpoint_root(vertices.sparkSession)
-    nodes = vertices.select("id").distinct().checkpoint()
+    nodes = vertices.select("id").distinct()
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = links.join(degree, on="src").select(
         "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).checkpoint()
-    values = nodes.select("id", F.lit(1.0).alias("y"))
+
+    def step(values: DataFrame) -> DataFrame:
+        sources = weighted.join(values.withColumnRenamed("id", "src"), on="src", how="left")
+        spread = sources.groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("_w") * F.coalesce("y", F.lit(1.0))).alias("_in"))
+        return spread.select("id", (F.lit(1.0) + F.lit(damping) * F.col("_in")).alias("y"))
+
+    values = step(weighted.select(F.col("dst").alias("id")).distinct()
+                  .withColumn("y", F.lit(1.0))).checkpoint()
     checked = values
-    for iteration in range(1, max_iterations + 1):
-        spread = (weighted.join(values.withColumnRenamed("id", "src"), on="src")
-                  .groupBy("dst").agg(F.sum(F.col("y") * F.col("_w")).alias("_in")))
-        values = nodes.join(spread.withColumnRenamed("dst", "id"), on="id", how="left").select(
-            "id", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y"))
+    for iteration in range(2, max_iterations + 1):
+        values = step(values)
         if iteration % check_every == 0:
             values = values.checkpoint()
             change = values.alias("n").join(checked.alias("o"), on="id").agg(
@@ -85,5 +96,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                 break
     else:
         raise RuntimeError(f"scores did not settle within {max_iterations} rounds")
-    total = values.agg(F.sum("y")).first()[0]
-    return values.select("id", (F.col("y") / F.lit(total)).alias("score"))
+    full = nodes.join(values, on="id", how="left").select(
+        "id", F.coalesce("y", F.lit(1.0)).alias("y")).checkpoint()
+    total = full.agg(F.sum("y")).first()[0]
+    return full.select("id", (F.col("y") / F.lit(total)).alias("score"))
