@@ -48,3 +48,11 @@ def test_place_totals_read_only_needed_columns(spark, data_dirs):
     plan = plan_text(catalog.queries()["checkins_by_state"](spark, data_dirs["sf0.001"]))
     assert "ReadSchema: struct<business_id:string,state:string>" in plan
     assert "ReadSchema: struct<business_id:string,date:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["top_rated_restaurants", "top_users",
+                                  "top_users_by_compliments"])
+def test_top_k_of_repeated_rows_limits_before_moving(spark, data_dirs, name):
+    plan = plan_text(catalog.queries()[name](spark, data_dirs["sf0.001"]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "hashpartitioning" not in plan

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from venuelens.functions.categories import (UMBRELLA_NAMES, contains_any, has_any_category,
                                             nonempty_pieces, pieces)
 from venuelens.operators.dedup import distinct_businesses
-from venuelens.operators.ranking import rank_in_group, top_k, top_n_per_group
+from venuelens.operators.ranking import rank_in_group, top_k_distinct, top_n_per_group
 from venuelens.sources.schemas import BUSINESS
 from venuelens.sources.tables import load
 
@@ -60,10 +60,10 @@ def restaurants(business: DataFrame) -> DataFrame:
 
 def top_rated(business: DataFrame, min_reviews: int = 100, k: int = 10) -> DataFrame:
     """The k best-rated restaurants with at least ``min_reviews`` reviews."""
-    candidates = distinct_businesses(
-        restaurants(business).where(F.col("review_count") >= min_reviews))
-    best = top_k(candidates, [F.col("stars").desc(), F.col("review_count").desc(),
-                              F.col("business_id").asc()], k)
+    candidates = restaurants(business).where(F.col("review_count") >= min_reviews).select(
+        "business_id", "name", "categories", "review_count", "stars")
+    best = top_k_distinct(candidates, [F.col("stars").desc(), F.col("review_count").desc(),
+                                       F.col("business_id").asc()], k)
     return best.select("name", "categories", "review_count", "stars")
 
 
@@ -81,7 +81,9 @@ def most_reviewed(business: DataFrame, keys: tuple[str, ...] = ("city",)) -> Dat
     kept = restaurants(business).where(F.col("review_count").isNotNull())
     for key in keys:
         kept = kept.where(F.col(key).isNotNull())
-    winners = top_n_per_group(distinct_businesses(kept), list(keys), "review_count", 1, "_rank")
+    columns = ["business_id", *[c for c in RESTAURANT_OUTPUT if c != "max_review"]]
+    winners = top_n_per_group(distinct_businesses(kept, *columns), list(keys), "review_count", 1,
+                              "_rank")
     return (winners.withColumn("max_review", F.col("review_count"))
             .select(*RESTAURANT_OUTPUT).orderBy(F.col("review_count").desc()))
 
@@ -120,7 +122,7 @@ def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_categories(business: DataFrame, *extra: str) -> DataFrame:
     """One row per distinct business and distinct non-empty category piece."""
-    return distinct_businesses(business).select(
+    return distinct_businesses(business, "categories", *extra).select(
         "business_id", *extra,
         F.explode(F.array_distinct(nonempty_pieces(F.col("categories")))).alias("category"))
 
@@ -165,7 +167,8 @@ def average_stars_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_branches(spark: SparkSession, data_dir: str, min_branches: int = 5) -> DataFrame:
     """Names held by at least ``min_branches`` businesses, with their footprint."""
-    b = distinct_businesses(_business(spark, data_dir))
+    b = distinct_businesses(_business(spark, data_dir), "name", "city", "state", "stars",
+                            "review_count")
     chains = b.groupBy("name").agg(
         F.count(F.lit(1)).alias("branches"),
         F.count_distinct("city", "state").alias("cities"),
@@ -178,13 +181,13 @@ def chain_branches(spark: SparkSession, data_dir: str, min_branches: int = 5) ->
 
 def stars_distribution_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses per star rating in each city and state."""
-    b = distinct_businesses(_business(spark, data_dir))
+    b = distinct_businesses(_business(spark, data_dir), "city", "state", "stars")
     return b.groupBy("city", "state", "stars").agg(F.count(F.lit(1)).alias("businesses"))
 
 
 def business_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses per tenth-of-a-degree cell, with their mean rating."""
-    b = distinct_businesses(_business(spark, data_dir)).where(
+    b = distinct_businesses(_business(spark, data_dir), "latitude", "longitude", "stars").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return b.groupBy(F.floor(F.col("latitude") * 10).alias("lat_cell"),
                      F.floor(F.col("longitude") * 10).alias("lon_cell")).agg(
@@ -193,8 +196,8 @@ def business_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_review_share_in_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's share of its city's reviews and its review rank there."""
-    b = distinct_businesses(_business(spark, data_dir)).where(
-        F.col("review_count").isNotNull()).select("business_id", "city", "state", "review_count")
+    b = distinct_businesses(_business(spark, data_dir), "city", "state", "review_count").where(
+        F.col("review_count").isNotNull())
     ranked = rank_in_group(b, ["city", "state"], "review_count", "rank", "_total")
     return ranked.select("business_id", "city", "state", "review_count",
                          F.try_divide(F.col("review_count").cast("double"),
@@ -204,7 +207,8 @@ def business_review_share_in_city(spark: SparkSession, data_dir: str) -> DataFra
 
 def city_extract(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
     """Businesses of one exactly-named city, for a map; no other filter."""
-    return distinct_businesses(business.where(F.col("city") == city)).select(*CITY_OUTPUT)
+    return distinct_businesses(business.where(F.col("city") == city), *CITY_OUTPUT).select(
+        *CITY_OUTPUT)
 
 
 def city_businesses(spark: SparkSession, data_dir: str, city: str = "Las Vegas") -> DataFrame:
@@ -270,7 +274,7 @@ _HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
 
 def attribute_rows(business: DataFrame) -> DataFrame:
     """One row per top-level key of each business's attributes object."""
-    parsed = distinct_businesses(business).select(
+    parsed = distinct_businesses(business, "attributes").select(
         "business_id", F.from_json("attributes", _TEXT_MAP).alias("_attrs"))
     return parsed.select("business_id", F.explode("_attrs").alias("attribute", "value"))
 
@@ -296,7 +300,7 @@ def hours_rows(business: DataFrame, *extra: str) -> DataFrame:
 
 
 def business_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hours_rows(distinct_businesses(_business(spark, data_dir)))
+    return hours_rows(distinct_businesses(_business(spark, data_dir), "hours"))
 
 
 def open_at(business: DataFrame, day: str = "Friday", minute: int = 23 * 60) -> DataFrame:
@@ -305,7 +309,8 @@ def open_at(business: DataFrame, day: str = "Friday", minute: int = 23 * 60) ->
     A range that closes at or before it opens runs past midnight; hours
     spilling over from the previous day are not considered.
     """
-    rows = hours_rows(distinct_businesses(restaurants(business)), "name", "city", "state")
+    rows = hours_rows(distinct_businesses(restaurants(business), "name", "city", "state", "hours"),
+                      "name", "city", "state")
     opens, closes = F.col("opens_minute"), F.col("closes_minute")
     same_day = (opens < closes) & (opens <= minute) & (F.lit(minute) < closes)
     overnight = (closes <= opens) & ((F.lit(minute) >= opens) | (F.lit(minute) < closes))
@@ -329,7 +334,8 @@ def approx_review_count_quantiles_by_city(spark: SparkSession, data_dir: str,
     large city never gathers its rows in one task; rank error is at most
     1/accuracy of the group size.
     """
-    b = distinct_businesses(_business(spark, data_dir)).where(F.col("review_count").isNotNull())
+    b = distinct_businesses(_business(spark, data_dir), "city", "state", "review_count").where(
+        F.col("review_count").isNotNull())
     q = F.percentile_approx("review_count", [0.5, 0.9], accuracy)
     return b.groupBy("city", "state").agg(F.count(F.lit(1)).alias("businesses"),
                                           q.alias("_q")).select(

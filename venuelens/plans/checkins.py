@@ -135,7 +135,7 @@ def visits_per_business(checkin: DataFrame) -> DataFrame:
 
 def visits_by_place(checkin: DataFrame, business: DataFrame, key: str) -> DataFrame:
     """Total visits per non-null ``key`` of the business (state or city)."""
-    places = distinct_businesses(business).select("business_id", key)
+    places = distinct_businesses(business, key)
     joined = visits_per_business(checkin).join(places, on="business_id", how="inner")
     return (joined.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.sum("checkin_count").cast("long").alias("checkin_count")))
@@ -175,7 +175,7 @@ def checkin_other_cities(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def top_checkin_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k businesses with most visits, listed smallest first; chains stay split."""
     checkin, business = _tables(spark, data_dir)
-    names = distinct_businesses(business).select("business_id", "name")
+    names = distinct_businesses(business, "name")
     totals = visits_per_business(checkin).join(names, on="business_id", how="inner")
     best = top_k(totals, [F.col("checkin_count").desc(), F.col("business_id").asc()], k)
     ascending = best.orderBy(F.col("checkin_count").asc(), F.col("business_id").desc())
@@ -185,8 +185,7 @@ def top_checkin_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per (city, state): businesses, open ones, rating, reviews, visits."""
     checkin, business = _tables(spark, data_dir)
-    b = distinct_businesses(business).select("business_id", "city", "state", "is_open",
-                                             "stars", "review_count")
+    b = distinct_businesses(business, "city", "state", "is_open", "stars", "review_count")
     with_visits = b.join(visits_per_business(checkin), on="business_id", how="left")
     return with_visits.groupBy("city", "state").agg(
         F.count(F.lit(1)).alias("businesses"),

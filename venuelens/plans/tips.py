@@ -93,7 +93,7 @@ def tip_terms_by_city(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     """The k most frequent tip words of each (city, state), ties by word."""
     tip, business = _tables(spark, data_dir)
     per_business = term_counts(cleaned(tip), "clean_text", "business_id")
-    places = distinct_businesses(business).select("business_id", "city", "state")
+    places = distinct_businesses(business, "city", "state")
     per_city = (per_business.join(places, on="business_id", how="inner")
                 .groupBy("city", "state", "term").agg(F.sum("count").alias("count")))
     order = Window.partitionBy("city", "state").orderBy(F.col("count").desc(), F.col("term"))
@@ -127,7 +127,7 @@ def user_tip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tips"),
         F.count_distinct("business_id").alias("businesses"),
         F.min("date").alias("first_tip"), F.max("date").alias("last_tip"))
-    names = distinct_users(load(spark, data_dir, "reviewer")).select("user_id", "name")
+    names = distinct_users(load(spark, data_dir, "reviewer"), "name")
     joined = activity.join(names, on="user_id", how="left")
     return joined.select("user_id", "name", "tips", "businesses", "first_tip", "last_tip")
 
@@ -137,7 +137,7 @@ def top_tippers_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     tip, business = _tables(spark, data_dir)
     per_business = (tip.where(F.col("user_id").isNotNull())
                     .groupBy("business_id", "user_id").agg(F.count(F.lit(1)).alias("tips")))
-    places = distinct_businesses(business).select("business_id", "city", "state")
+    places = distinct_businesses(business, "city", "state")
     per_city = (per_business.join(places, on="business_id", how="inner")
                 .groupBy("city", "state", "user_id").agg(F.sum("tips").alias("tips")))
     order = Window.partitionBy("city", "state").orderBy(F.col("tips").desc())
@@ -182,7 +182,7 @@ def approx_distinct_reviewers_per_city(spark: SparkSession, data_dir: str) -> Da
     tip, business = _tables(spark, data_dir)
     sketches = tip.groupBy("business_id").agg(
         F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("_sketch"))
-    places = distinct_businesses(business).select("business_id", "city", "state")
+    places = distinct_businesses(business, "city", "state")
     merged = (sketches.join(places, on="business_id", how="inner")
               .groupBy("city", "state").agg(F.hll_union_agg("_sketch").alias("_sketch")))
     return merged.select("city", "state",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.checkins import whole_number
 from venuelens.operators import graph
 from venuelens.operators.dedup import distinct_users
-from venuelens.operators.ranking import top_k
+from venuelens.operators.ranking import top_k_distinct
 from venuelens.sources.schemas import COMPLIMENT_KINDS
 from venuelens.sources.tables import load
 
@@ -20,14 +20,14 @@ FRIEND_SEPARATOR = ", "
 NO_FRIENDS = "None"
 
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_users(load(spark, data_dir, "reviewer"))
+def _users(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return distinct_users(load(spark, data_dir, "reviewer"), *columns)
 
 
 def top_reviewers(reviewer: DataFrame, k: int = 10) -> DataFrame:
     """The k users with most reviews, ties by user id."""
-    users = distinct_users(reviewer.select(*TOP_USER_COLUMNS))
-    return top_k(users, [F.col("review_count").desc(), F.col("user_id").asc()], k)
+    return top_k_distinct(reviewer.select(*TOP_USER_COLUMNS),
+                          [F.col("review_count").desc(), F.col("user_id").asc()], k)
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -45,22 +45,22 @@ def reviewer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users_by_compliments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    users = _users(spark, data_dir)
+    users = load(spark, data_dir, "reviewer")
     total = sum((F.coalesce(F.col(f"compliment_{kind}"), F.lit(0)) for kind in COMPLIMENT_KINDS),
                 F.lit(0).cast("long"))
     scored = users.select("user_id", "name", total.alias("compliments"))
-    return top_k(scored, [F.col("compliments").desc(), F.col("user_id").asc()], k)
+    return top_k_distinct(scored, [F.col("compliments").desc(), F.col("user_id").asc()], k)
 
 
 def elite_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = _users(spark, data_dir)
+    users = _users(spark, data_dir, "elite")
     years = users.select("user_id", F.explode(F.array_distinct(
         F.filter(F.split("elite", ","), lambda y: y != ""))).alias("year"))
     return years.groupBy("year").agg(F.count(F.lit(1)).alias("users"))
 
 
 def users_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = _users(spark, data_dir)
+    users = _users(spark, data_dir, "member_since", "review_count")
     typed = users.select(whole_number(F.substring("member_since", 1, 4)).alias("year"),
                          "review_count")
     return typed.where(F.col("year").isNotNull()).groupBy("year").agg(
@@ -87,7 +87,7 @@ def friend_links(users: DataFrame) -> DataFrame:
 
 def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friends listed per user and how many of them are known users."""
-    users = _users(spark, data_dir)
+    users = _users(spark, data_dir, "friends")
     listed = listed_friends(users).groupBy("user_id").agg(F.count(F.lit(1)).alias("friends"))
     known = friend_links(users).groupBy(F.col("src").alias("user_id")).agg(
         F.count(F.lit(1)).alias("known_friends"))
@@ -104,7 +104,7 @@ def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's connected circle of friends, named by its smallest user id."""
-    users = _users(spark, data_dir)
+    users = _users(spark, data_dir, "friends")
     vertices = users.select(F.col("user_id").alias("id"))
     components = graph.connected_components(vertices, friend_links(users))
     return components.select(F.col("id").alias("user_id"), F.col("component"))
@@ -112,7 +112,7 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stationary score of a random walk over friend links (damping 0.85)."""
-    users = _users(spark, data_dir)
+    users = _users(spark, data_dir, "friends")
     vertices = users.select(F.col("user_id").alias("id"))
     ranks = graph.pagerank(vertices, friend_links(users))
     return ranks.select(F.col("id").alias("user_id"), F.col("score"))
