@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,44 +13,69 @@ from pyspark.sql import functions as F
 from oracle_support import compare, spark_rows
 from venuelens.plans import checkins as checkin_plans
 from venuelens.plans import feed as feed_plans
+from venuelens.sources.schemas import TIP_FEED
 from venuelens.sources.tables import load
 from venuelens.streaming import checkins as checkin_streams
 from venuelens.streaming import tip_feed
 
 
 def _split_files(table: pa.Table, folder: str, parts: int, prefix: str) -> list[str]:
-    """Write ``table`` as ``parts`` files in order; returns their paths."""
+    """Write ``table`` as ``parts`` files in order, a second apart; returns their paths.
+
+    File streams take files in modification-time order, so the times are set
+    apart explicitly rather than left to how fast the files are written.
+    """
     os.makedirs(folder, exist_ok=True)
     size = -(-table.num_rows // parts)
+    start = int(time.time()) - parts
     paths = []
     for i in range(parts):
         path = os.path.join(folder, f"{prefix}-{i:03d}.parquet")
         pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (start + i, start + i))
         paths.append(path)
     return paths
 
 
-def _expected_ingest(spark, data_dir):
-    parsed = feed_plans.parse_tip_feed(spark, data_dir)
+def _feed_with_redeliveries(data_dir: str) -> pa.Table:
+    """The delivered feed plus copies of some lines arriving again later.
+
+    Copies come a minute later (usually in the same file) or ten days later
+    (in a later file); made-up re-deliveries for the test.
+    """
+    feed = pq.read_table(os.path.join(data_dir, "tip_feed.parquet")).to_pandas()
+    soon = feed.iloc[::7].copy()
+    soon["received_at"] = soon["received_at"] + pd.Timedelta(minutes=1)
+    later = feed.iloc[::5].copy()
+    later["received_at"] = later["received_at"] + pd.Timedelta(days=10)
+    both = pd.concat([feed, soon, later]).sort_values("received_at", kind="stable")
+    return pa.Table.from_pandas(both, schema=pq.read_schema(
+        os.path.join(data_dir, "tip_feed.parquet")), preserve_index=False)
+
+
+def _expected_ingest(spark, feed_df):
+    parsed = feed_plans.parsed_tips(feed_df)
     return parsed.groupBy(*feed_plans.PARSED_COLUMNS[:-1]).agg(
         F.min("received_at").alias("received_at"))
 
 
 def test_ingest_survives_restart(spark, data_dirs, scratch):
-    data_dir = data_dirs["sf0.001"]
-    feed = pq.read_table(os.path.join(data_dir, "tip_feed.parquet")).sort_by("received_at")
-    staged = _split_files(feed, os.path.join(scratch, "staged"), 4, "feed")
+    table = _feed_with_redeliveries(data_dirs["sf0.001"])
+    staged = _split_files(table, os.path.join(scratch, "staged"), 4, "feed")
     source = os.path.join(scratch, "incoming")
     os.makedirs(source)
-    tips, rejects, ckpt = (os.path.join(scratch, n) for n in ("tips", "rejects", "ckpt"))
-    daily, daily_ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "daily_ckpt")
-    per_biz, biz_ckpt = os.path.join(scratch, "biz"), os.path.join(scratch, "biz_ckpt")
+    tips, rejects = os.path.join(scratch, "tips"), os.path.join(scratch, "rejects")
+    daily, per_biz = os.path.join(scratch, "daily"), os.path.join(scratch, "biz")
+    ckpt = os.path.join(scratch, "ckpt")
 
     def run_all():
-        tip_feed.start_ingest(spark, source, tips, rejects, ckpt,
-                              max_files_per_trigger=1).awaitTermination()
-        tip_feed.start_daily_counts(spark, tips, daily, daily_ckpt).awaitTermination()
-        tip_feed.start_business_counts(spark, tips, per_biz, biz_ckpt).awaitTermination()
+        for query in (
+            tip_feed.start_quarantine(spark, source, rejects, f"{ckpt}/q", max_files_per_trigger=1),
+            tip_feed.start_ingest(spark, source, tips, f"{ckpt}/i", max_files_per_trigger=1),
+        ):
+            query.awaitTermination()
+        tip_feed.start_daily_counts(spark, tips, daily, f"{ckpt}/d").awaitTermination()
+        tip_feed.start_business_counts(spark, tips, per_biz, f"{ckpt}/b").awaitTermination()
 
     for path in staged[:2]:
         os.link(path, os.path.join(source, os.path.basename(path)))
@@ -58,11 +85,13 @@ def test_ingest_survives_restart(spark, data_dirs, scratch):
         os.link(path, os.path.join(source, os.path.basename(path)))
     run_all()
 
-    expected = _expected_ingest(spark, data_dir)
+    feed_df = spark.createDataFrame(table.to_pandas(), TIP_FEED)
+    expected = _expected_ingest(spark, feed_df)
     got = tip_feed.ingested_tips(spark, tips)
     assert 0 < first < got.count()
     assert compare(spark_rows(got), spark_rows(expected.select(*got.columns))) == []
-    assert spark.read.parquet(rejects).count() == feed_plans.tip_feed_rejects(spark, data_dir).count()
+    assert compare(spark_rows(tip_feed.quarantined_lines(spark, rejects)),
+                   spark_rows(feed_plans.rejected_lines(feed_df))) == []
 
     exp_daily = expected.groupBy(F.to_date(F.substring("date", 1, 10)).alias("day")).agg(
         F.count(F.lit(1)).alias("tips"))
@@ -72,17 +101,10 @@ def test_ingest_survives_restart(spark, data_dirs, scratch):
     assert compare(spark_rows(tip_feed.business_counts(spark, per_biz)),
                    spark_rows(exp_biz)) == []
 
-
-def test_replayed_batch_adds_nothing(spark, data_dirs, scratch):
-    batch = load(spark, data_dirs["sf0.001"], "tip_feed")
-    tips, rejects = os.path.join(scratch, "tips"), os.path.join(scratch, "rejects")
-    tip_feed._ensure_table(spark, tips, tip_feed.INGESTED, "month")
-    writer = tip_feed.FeedBatchWriter(tips, rejects)
-    writer(batch, 0)
-    once = (tip_feed.ingested_tips(spark, tips).count(), spark.read.parquet(rejects).count())
-    writer(batch, 0)
-    twice = (tip_feed.ingested_tips(spark, tips).count(), spark.read.parquet(rejects).count())
-    assert once == twice and once[0] > 0
+    # Starting again with nothing new changes nothing.
+    before = spark_rows(tip_feed.ingested_tips(spark, tips))
+    run_all()
+    assert compare(spark_rows(tip_feed.ingested_tips(spark, tips)), before) == []
 
 
 def test_checkin_records_stream_survives_restart(spark, data_dirs, scratch):

@@ -24,10 +24,15 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _ingest(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Run the quarantine and ingest streams over the delivered feed file."""
     tips = f"{root}/tips"
-    query = tip_feed.start_ingest(spark, data_dir, tips, f"{root}/rejects",
-                                  f"{root}/_checkpoints/ingest", file_glob="tip_feed.parquet")
-    query.awaitTermination()
+    for query in (
+        tip_feed.start_quarantine(spark, data_dir, f"{root}/rejects",
+                                  f"{root}/_checkpoints/quarantine", file_glob="tip_feed.parquet"),
+        tip_feed.start_ingest(spark, data_dir, tips, f"{root}/_checkpoints/ingest",
+                              file_glob="tip_feed.parquet"),
+    ):
+        query.awaitTermination()
     return tips
 
 

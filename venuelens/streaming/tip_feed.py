@@ -1,18 +1,18 @@
 """Continuous ingestion of the raw tip feed, and running counts over it.
 
-The ingest job reads feed files as they arrive and, per micro-batch:
+Two streaming queries read the feed files as they arrive:
 
-1. validates every line and writes the invalid ones, with their reason, to a
-   quarantine table partitioned by batch id (a replayed batch overwrites its
-   own partition, so it is never doubled);
-2. keeps each distinct valid line once, with its earliest arrival, keyed by
-   a SHA-256 of the line text;
-3. drops lines the tips table already holds, looking only at the partitions
-   (days written) the batch touches, and appends the rest, partitioned by the
-   day the tip was written.
+* the quarantine query validates every line and appends the invalid ones,
+  with the first rule each breaks, to a quarantine table;
+* the ingest query validates every line, keys each valid line by a hash of
+  its exact text and keeps, in checkpointed streaming state, whether that
+  line was already ingested.  The first time a line is seen its earliest
+  copy in the batch is appended to the tips table; later re-deliveries are
+  dropped.  The state holds one small entry per distinct line, so each
+  batch costs lookups for its own lines only, however long the feed runs.
 
-Because step 3 checks against what is already stored, a batch replayed after
-a crash appends only what its first attempt did not.
+Both write through Spark's Parquet file sink, whose commit log together with
+the checkpoint makes every batch land exactly once across stops and restarts.
 
 The two counting jobs read the ingested tips table as a stream and keep
 their aggregates in checkpointed streaming state.
@@ -20,10 +20,14 @@ their aggregates in checkpointed streaming state.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from venuelens.plans.feed import PARSED_COLUMNS, validate
@@ -37,8 +41,13 @@ INGESTED = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
-    T.StructField("month", T.StringType()),
 ])
+REJECTED = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def feed_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -53,67 +62,56 @@ def feed_stream(spark: SparkSession, source: str, file_glob: str | None = None,
     return reader.parquet(source)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, *partitions: str) -> None:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions).parquet(path)
-
-
-class FeedBatchWriter:
-    """``foreachBatch`` handler that validates, quarantines and appends a batch."""
-
-    def __init__(self, tips_path: str, rejects_path: str):
-        self.tips_path = tips_path
-        self.rejects_path = rejects_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = validate(batch).persist()
-        try:
-            rejects = checked.where(F.col("reason").isNotNull()).select(
-                "value", "received_at", "reason", F.lit(batch_id).cast("long").alias("batch_id"))
-            (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.rejects_path))
-            valid = checked.where(F.col("reason").isNull()).select(
-                F.sha2(F.col("value"), 256).alias("line_id"), *PARSED_COLUMNS,
-                F.substring("date", 1, 7).alias("month"))
-            earliest = valid.groupBy("line_id").agg(
-                F.min_by(F.struct(*[c for c in INGESTED.fieldNames() if c != "line_id"]),
-                         "received_at").alias("_row")).select("line_id", "_row.*")
-            earliest = earliest.persist()
-            # At most one value per calendar month: a bounded list for partition pruning.
-            months = [row[0] for row in earliest.select("month").distinct().collect()]
-            if months:
-                held = (spark.read.schema(INGESTED).parquet(self.tips_path)
-                        .where(F.col("month").isin(months)).select("month", "line_id"))
-                fresh = earliest.join(held, on=["month", "line_id"], how="left_anti")
-                (fresh.select(*INGESTED.fieldNames()).repartition("month").write.mode("append")
-                 .partitionBy("month").parquet(self.tips_path))
-            earliest.unpersist()
-        finally:
-            checked.unpersist()
-
-
-def start_ingest(spark: SparkSession, source: str, tips_path: str, rejects_path: str,
-                 checkpoint: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the feed ingest; ``available_now`` processes what exists, then stops."""
-    _ensure_table(spark, tips_path, INGESTED, "month")
-    writer = (feed_stream(spark, source, file_glob, max_files_per_trigger).writeStream
-              .foreachBatch(FeedBatchWriter(tips_path, rejects_path))
-              .option("checkpointLocation", checkpoint))
+def _start(frame: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = (frame.writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
+def start_quarantine(spark: SparkSession, source: str, rejects_path: str, checkpoint: str,
+                     file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append every invalid feed line, with its reason, to the quarantine table."""
+    checked = validate(feed_stream(spark, source, file_glob, max_files_per_trigger))
+    rejects = checked.where(F.col("reason").isNotNull()).select(*REJECTED.fieldNames())
+    return _start(rejects, rejects_path, checkpoint, available_now)
+
+
+def keep_first_copy(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest-arriving copy of a feed line the first time it is seen."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.loc[[rows["received_at"].idxmin()], INGESTED.fieldNames()]
+
+
+def start_ingest(spark: SparkSession, source: str, tips_path: str, checkpoint: str,
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append each distinct valid feed line once, with its earliest arrival."""
+    checked = validate(feed_stream(spark, source, file_glob, max_files_per_trigger))
+    valid = checked.where(F.col("reason").isNull()).select(
+        F.sha2(F.col("value"), 256).alias("line_id"), *PARSED_COLUMNS)
+    first = valid.groupBy("line_id").applyInPandasWithState(
+        keep_first_copy, INGESTED, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    return _start(first, tips_path, checkpoint, available_now)
+
+
 def ingested_tips(spark: SparkSession, tips_path: str) -> DataFrame:
     """The ingested tips table, one row per distinct valid feed line."""
     return spark.read.schema(INGESTED).parquet(tips_path).select(*PARSED_COLUMNS)
 
 
+def quarantined_lines(spark: SparkSession, rejects_path: str) -> DataFrame:
+    return spark.read.schema(REJECTED).parquet(rejects_path)
+
+
 def tips_stream(spark: SparkSession, tips_path: str) -> DataFrame:
     return spark.readStream.schema(INGESTED).parquet(tips_path)
 
