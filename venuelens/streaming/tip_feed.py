@@ -20,14 +20,12 @@ their aggregates in checkpointed streaming state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from venuelens.plans.feed import PARSED_COLUMNS, validate
@@ -79,16 +77,25 @@ def start_quarantine(spark: SparkSession, source: str, rejects_path: str, checkp
     return _start(rejects, rejects_path, checkpoint, available_now)
 
 
-def keep_first_copy(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arriving copy of a feed line the first time it is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["received_at"].idxmin()], INGESTED.fieldNames()]
+def first_copy_function():
+    """The state function that emits the earliest copy of a line the first time it is seen.
+
+    It is built inside this factory so Spark ships it to the Python workers
+    by value: the workers then need pandas only, not this package.
+    """
+    def keep_first_copy(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        state.update((True,))
+        chunks = list(batches)
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.iloc[[rows["received_at"].to_numpy().argmin()]]
+        yield rows
+
+    return keep_first_copy
 
 
 def start_ingest(spark: SparkSession, source: str, tips_path: str, checkpoint: str,
@@ -98,8 +105,9 @@ def start_ingest(spark: SparkSession, source: str, tips_path: str, checkpoint: s
     checked = validate(feed_stream(spark, source, file_glob, max_files_per_trigger))
     valid = checked.where(F.col("reason").isNull()).select(
         F.sha2(F.col("value"), 256).alias("line_id"), *PARSED_COLUMNS)
-    first = valid.groupBy("line_id").applyInPandasWithState(
-        keep_first_copy, INGESTED, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    # The state function returns the input columns in INGESTED order.
+    first = valid.select(*INGESTED.fieldNames()).groupBy("line_id").applyInPandasWithState(
+        first_copy_function(), INGESTED, _SEEN, "append", GroupStateTimeout.NoTimeout)
     return _start(first, tips_path, checkpoint, available_now)
 
 
