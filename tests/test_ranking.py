@@ -39,3 +39,20 @@ def test_top_k_distinct_ignores_copies(spark):
     df = spark.createDataFrame(copies, "id string, grp string, value int").repartition(11)
     got = [tuple(r) for r in top_k_distinct(df, [F.col("value").desc(), F.col("id")], 25).collect()]
     assert got == sorted(rows, key=lambda r: (-r[2], r[0]))[:25]
+
+
+def test_group_max_window_and_join_agree(spark):
+    rows = _rows(4, 1500) + [("n1", None, 99), ("n2", "a", None)]
+    df = spark.createDataFrame(rows, "id string, grp string, value int").repartition(7)
+    from venuelens.operators.ranking import rows_at_group_max, rows_at_group_max_by_join
+    by_window = sorted(tuple(r) for r in rows_at_group_max(df, ["grp"], "value").collect())
+    by_join = sorted(tuple(r) for r in rows_at_group_max_by_join(df, ["grp"], "value").collect())
+    assert by_window == by_join
+    assert {r[1] for r in by_window} == {"a", "b", "c"}
+
+
+def test_sql_over_named_frames(spark):
+    from venuelens.sources.tables import sql
+    df = spark.createDataFrame(_rows(5, 100), "id string, grp string, value int")
+    got = sql(spark, "SELECT count(*) AS n FROM t WHERE value > 20", t=df).first().n
+    assert got == df.where("value > 20").count()

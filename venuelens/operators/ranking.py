@@ -33,6 +33,25 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], measure: str, n: int = 3
     return ranked.where(F.col(rank_name) <= n)
 
 
+def rows_at_group_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Rows whose measure equals the maximum of their group, ties all kept.
+
+    Rows with a null key or measure are dropped.  Planned as a rank-1 filter,
+    so each partition forwards only its own group leaders to the shuffle.
+    """
+    kept = df.where(F.col(measure).isNotNull())
+    for key in keys:
+        kept = kept.where(F.col(key).isNotNull())
+    return top_n_per_group(kept, keys, measure, 1, "_rank").drop("_rank")
+
+
+def rows_at_group_max_by_join(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """The same rows through a group maximum joined back on (keys, maximum)."""
+    maxima = df.groupBy(*keys).agg(F.max(measure).alias("_max"))
+    joined = df.join(maxima.withColumnRenamed("_max", measure), on=[*keys, measure], how="inner")
+    return joined.select(*df.columns)
+
+
 def rank_in_group(df: DataFrame, keys: Sequence[str], measure: str,
                   rank_name: str = "rank", total_name: str | None = None) -> DataFrame:
     """Every row with 1 + the number of rows of its group with a larger measure.

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from venuelens.functions.categories import (UMBRELLA_NAMES, contains_any, has_any_category,
                                             nonempty_pieces, pieces)
 from venuelens.operators.dedup import distinct_businesses
-from venuelens.operators.ranking import rank_in_group, top_k_distinct, top_n_per_group
+from venuelens.operators.ranking import (rank_in_group, rows_at_group_max, top_k_distinct,
+                                         top_n_per_group)
 from venuelens.sources.schemas import BUSINESS
 from venuelens.sources.tables import load
 
@@ -78,12 +79,9 @@ def most_reviewed(business: DataFrame, keys: tuple[str, ...] = ("city",)) -> Dat
     Groups are the city name alone by default, so equal names in different
     states merge.  Null keys and null review counts are dropped.
     """
-    kept = restaurants(business).where(F.col("review_count").isNotNull())
-    for key in keys:
-        kept = kept.where(F.col(key).isNotNull())
     columns = ["business_id", *[c for c in RESTAURANT_OUTPUT if c != "max_review"]]
-    winners = top_n_per_group(distinct_businesses(kept, *columns), list(keys), "review_count", 1,
-                              "_rank")
+    candidates = distinct_businesses(restaurants(business), *columns)
+    winners = rows_at_group_max(candidates, list(keys), "review_count")
     return (winners.withColumn("max_review", F.col("review_count"))
             .select(*RESTAURANT_OUTPUT).orderBy(F.col("review_count").desc()))
 

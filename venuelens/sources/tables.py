@@ -41,16 +41,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted)
 
 
-def load(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None,
+         partitions: int | None = None) -> DataFrame:
     """Read one delivered table with its declared schema.
 
     The format is ``fmt`` or else the session setting ``venuelens.input.format``
     (``parquet`` by default).  ``json`` reads JSON lines with the declared
     schema (absent fields become null); ``raw_json`` reads the lines as text
     and picks the declared fields from each one.  Row-heavy tables are spread
-    over the cluster when they arrive in too few partitions.
+    over the cluster when they arrive in too few partitions; ``partitions``
+    instead redistributes any table evenly over exactly that many.
     """
     df = _read(spark, data_dir, name, fmt or spark.conf.get(INPUT_FORMAT_SETTING, "parquet"))
+    if partitions:
+        return df.repartition(partitions)
     return spread(df) if name in ROW_HEAVY_TABLES else df
 
 
@@ -110,3 +114,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give computed rows a declared schema: names, order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames named by keyword, e.g.
+    ``sql(spark, "SELECT city, count(*) FROM b GROUP BY city", b=business)``.
+
+    The names are session-scoped temporary views.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
