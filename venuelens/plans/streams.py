@@ -23,15 +23,16 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return work_path(spark, "streams", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _ingest(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Run the quarantine and ingest streams over the delivered feed file."""
+def _ingest(spark: SparkSession, data_dir: str, root: str, quarantine: bool = True) -> str:
+    """Run the ingest stream (and the quarantine stream) over the delivered feed file."""
     tips = f"{root}/tips"
-    for query in (
-        tip_feed.start_quarantine(spark, data_dir, f"{root}/rejects",
-                                  f"{root}/_checkpoints/quarantine", file_glob="tip_feed.parquet"),
-        tip_feed.start_ingest(spark, data_dir, tips, f"{root}/_checkpoints/ingest",
-                              file_glob="tip_feed.parquet"),
-    ):
+    queries = [tip_feed.start_ingest(spark, data_dir, tips, f"{root}/_checkpoints/ingest",
+                                     file_glob="tip_feed.parquet")]
+    if quarantine:
+        queries.append(tip_feed.start_quarantine(
+            spark, data_dir, f"{root}/rejects", f"{root}/_checkpoints/quarantine",
+            file_glob="tip_feed.parquet"))
+    for query in queries:
         query.awaitTermination()
     return tips
 
@@ -45,7 +46,7 @@ def tip_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_feed_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running tips per written day over the ingested feed."""
     root = _run_folder(spark, "tip-feed-daily")
-    tips = _ingest(spark, data_dir, root)
+    tips = _ingest(spark, data_dir, root, quarantine=False)
     query = tip_feed.start_daily_counts(spark, tips, f"{root}/daily_counts",
                                         f"{root}/_checkpoints/daily")
     query.awaitTermination()
@@ -55,7 +56,7 @@ def tip_feed_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
 def tip_feed_stream_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running tips and latest arrival per business over the ingested feed."""
     root = _run_folder(spark, "tip-feed-business")
-    tips = _ingest(spark, data_dir, root)
+    tips = _ingest(spark, data_dir, root, quarantine=False)
     query = tip_feed.start_business_counts(spark, tips, f"{root}/business_counts",
                                            f"{root}/_checkpoints/business")
     query.awaitTermination()
