@@ -37,13 +37,22 @@ give add says hasnt
 """.split())
 
 
+# One alternation of all stop words, longest first, matched as whole words.
+_STOP_PATTERN = "(?<![a-z])(?:" + "|".join(sorted(STOP_WORDS, key=len, reverse=True)) + ")(?![a-z])"
+
+
 def clean_text(text: Column, stop_words=STOP_WORDS) -> Column:
-    """The cleaned form of ``text`` as described in the module docstring."""
+    """The cleaned form of ``text`` as described in the module docstring.
+
+    Three regex passes, all inside the JVM: delete what is not a letter or
+    whitespace, delete whole stop words, then turn whitespace runs into
+    single spaces and trim the ends.
+    """
+    pattern = _STOP_PATTERN if stop_words is STOP_WORDS else (
+        "(?<![a-z])(?:" + "|".join(sorted(stop_words, key=len, reverse=True)) + ")(?![a-z])")
     letters = F.regexp_replace(F.lower(text), f"[^a-z{WHITESPACE_CLASS}]", "")
-    tokens = F.split(letters, f"[{WHITESPACE_CLASS}]+")
-    stop = list(stop_words)
-    kept = F.filter(tokens, lambda w: (w != "") & ~w.isin(stop))
-    return F.array_join(kept, " ")
+    kept = F.regexp_replace(letters, pattern, "")
+    return F.trim(F.regexp_replace(kept, f"[{WHITESPACE_CLASS}]+", " "))
 
 
 def words(clean: Column) -> Column:
