@@ -1,4 +1,4 @@
-"""Catalog of the queries and their reference SQL, by name.
+"""Catalog of the queries and their DuckDB SQL statements, by name.
 
 Used by the command-line runner (``python -m venuelens.jobs``) and the tests.
 """
@@ -98,7 +98,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """DuckDB SQL over the delivered tables registered as views under their names."""
     return {
         "average_stars_by_category": business_sql.AVERAGE_STARS_BY_CATEGORY_SQL,

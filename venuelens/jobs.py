@@ -8,10 +8,10 @@ one file or many, failing or replacing an existing target), one text file,
 or an idempotent load into a table.  Without ``--out`` the first rows are
 printed instead.  Examples::
 
-    python -m venuelens.jobs top_reviewed_per_city --data /data/yelp --out /out/top3
-    python -m venuelens.jobs named_business_tips --data /data/yelp --out /out/tips \\
+    python -m venuelens.jobs top_reviewed_per_city --data /data/venues --out /out/top3
+    python -m venuelens.jobs named_business_tips --data /data/venues --out /out/tips \\
         --param "name=Copper Kettle"
-    python -m venuelens.jobs business_dedup --data /data/yelp --out /tables/business
+    python -m venuelens.jobs business_dedup --data /data/venues --out /tables/business
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the business queries.
+"""The business queries stated in SQL (DuckDB dialect).
 
 Each constant states, over the delivered tables registered as views under
 their own names, what the query of the same name returns; the tests compare

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the check-in queries."""
+"""The check-in queries stated in SQL (DuckDB dialect)."""
 
 from venuelens.plans.business_sql import DISTINCT_BUSINESS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tip feed queries."""
+"""The tip feed queries stated in SQL (DuckDB dialect)."""
 
 _FULL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _INTEGRAL = "('BIGINT', 'UBIGINT')"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the GeoJSON features."""
+"""The GeoJSON features stated in SQL (DuckDB dialect)."""
 
 from venuelens.plans.business_sql import TOP_REVIEWED_PER_CITY_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tip queries."""
+"""The tip queries stated in SQL (DuckDB dialect)."""
 
 from venuelens.functions.text import STOP_WORDS, WHITESPACE_CLASS
 from venuelens.plans.business_sql import DISTINCT_BUSINESS, TOP_RATED_RESTAURANTS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the user queries."""
+"""The user queries stated in SQL (DuckDB dialect)."""
 
 DISTINCT_USER = "(SELECT DISTINCT * FROM reviewer)"
 
