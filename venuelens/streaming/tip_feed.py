@@ -128,14 +128,18 @@ def start_daily_counts(spark: SparkSession, tips_path: str, result_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep tips per written day up to date; late tips update their own day.
 
-    The state holds one count per calendar day, so each batch rewrites the
-    whole (small) result table from the complete aggregate.
+    The state holds one count per calendar day.  Each batch writes the whole
+    (small) aggregate as a snapshot under its batch id, so a replayed batch
+    rewrites its own snapshot and readers always see a complete one
+    (``daily_counts`` takes the latest).
     """
     counts = tips_stream(spark, tips_path).groupBy(F.to_date("date").alias("day")).agg(
         F.count(F.lit(1)).alias("tips"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(result_path))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -168,11 +172,16 @@ def start_business_counts(spark: SparkSession, tips_path: str, result_path: str,
 
 
 def daily_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    schema = "day date, tips bigint"
+    """The latest complete snapshot of tips per day."""
+    schema = "day date, tips bigint, batch_id bigint"
     try:
-        return spark.read.schema(schema).parquet(result_path)
+        rows = spark.read.schema(schema).parquet(result_path)
+        latest = rows.agg(F.max("batch_id")).first()[0]
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], "day date, tips bigint")
+    return rows.where(F.col("batch_id") == latest).select("day", "tips")
 
 
 def business_counts(spark: SparkSession, result_path: str) -> DataFrame:
