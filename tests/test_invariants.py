@@ -52,3 +52,30 @@ def test_results_do_not_depend_on_partitions(spark, data_dirs, query):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert compare(*results) == []
+
+
+def test_well_formed_visits_agree_everywhere(spark, scratch):
+    import random
+
+    from tables import biz, write_tables
+    rng = random.Random(11)
+    businesses = [biz(f"b{i:03d}", city=f"C{i % 7}", state=f"S{i % 3}") for i in range(40)]
+    checkin = []
+    for i in range(40):
+        visits = sorted(f"20{rng.randint(10, 19)}-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d} "
+                        f"{rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}:00"
+                        for _ in range(rng.randint(1, 30)))
+        checkin.append({"business_id": f"b{i:03d}", "date": ", ".join(visits)})
+    folder = write_tables(spark, scratch, business=businesses + businesses[:5], checkin=checkin)
+    total = _total(checkins.business_checkins(spark, folder), "checkin_count")
+    assert checkins.checkin_records(spark, folder).count() == total
+    for query, column in ((checkins.checkins_by_year, "checkin_count"),
+                          (checkins.checkins_by_month, "checkin_count"),
+                          (checkins.checkins_by_hour, "checkin_count"),
+                          (checkins.checkins_by_weekday_hour, "checkin_count"),
+                          (checkins.checkins_by_state, "checkin_count"),
+                          (checkins.checkins_by_city, "checkin_count"),
+                          (checkins.checkin_share_by_state, "checkin_count"),
+                          (checkins.city_summary, "checkins")):
+        assert _total(query(spark, folder), column) == total, query.__name__
+    assert checkins.checkin_count_consistency(spark, folder).count() == 0
