@@ -56,3 +56,12 @@ def test_sql_over_named_frames(spark):
     df = spark.createDataFrame(_rows(5, 100), "id string, grp string, value int")
     got = sql(spark, "SELECT count(*) AS n FROM t WHERE value > 20", t=df).first().n
     assert got == df.where("value > 20").count()
+
+
+def test_union_all_keeps_duplicates(spark):
+    from venuelens.operators.sets import append_row, union_all
+    a = spark.createDataFrame([("x", 1), ("x", 1)], "k string, v int")
+    b = spark.createDataFrame([(2, "y")], "v int, k string")
+    assert sorted(tuple(r) for r in union_all([a, b, a]).collect()) == \
+        [("x", 1)] * 4 + [("y", 2)]
+    assert append_row(a, b).count() == 3
