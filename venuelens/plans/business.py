@@ -44,7 +44,8 @@ def catering_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reviewed(business: DataFrame, n: int = 3) -> DataFrame:
     """Catering businesses ranked by review count within (city, state), rank <= n."""
     ranked = top_n_per_group(catering(business), ["city", "state"], "review_count", n)
-    return ranked.withColumn("rank", F.col("rank").cast("long")).orderBy("city", "state")
+    return ranked.withColumn("rank", F.col("rank").cast("long")).orderBy(
+        "city", "state", "rank", "business_id")
 
 
 def top_reviewed_per_city(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -82,8 +83,10 @@ def most_reviewed(business: DataFrame, keys: tuple[str, ...] = ("city",)) -> Dat
     columns = ["business_id", *[c for c in RESTAURANT_OUTPUT if c != "max_review"]]
     candidates = distinct_businesses(restaurants(business), *columns)
     winners = rows_at_group_max(candidates, list(keys), "review_count")
+    # Ties in review count are listed by city, then name and place.
     return (winners.withColumn("max_review", F.col("review_count"))
-            .select(*RESTAURANT_OUTPUT).orderBy(F.col("review_count").desc()))
+            .orderBy(F.col("review_count").desc(), "city", "name", "business_id")
+            .select(*RESTAURANT_OUTPUT))
 
 
 def most_reviewed_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +114,8 @@ def category_popularity(business: DataFrame) -> DataFrame:
     """
     names = catering(business).select(F.explode(pieces(F.col("categories"))).alias("name"))
     kept = names.where((F.col("name") != "") & ~F.col("name").isin(list(UMBRELLA_NAMES)))
-    return kept.groupBy("name").agg(F.count(F.lit(1)).alias("count")).orderBy(F.col("count").desc())
+    return kept.groupBy("name").agg(F.count(F.lit(1)).alias("count")).orderBy(
+        F.col("count").desc(), "name")
 
 
 def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:

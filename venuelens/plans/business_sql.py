@@ -21,7 +21,7 @@ SELECT * FROM (
          AS rank
   FROM {CATERING})
 WHERE rank <= 3
-ORDER BY city NULLS FIRST, state NULLS FIRST"""
+ORDER BY city NULLS FIRST, state NULLS FIRST, rank, business_id"""
 
 TOP_RATED_RESTAURANTS_SQL = f"""
 SELECT name, categories, review_count, stars FROM {DISTINCT_BUSINESS}
@@ -34,21 +34,27 @@ MOST_REVIEWED = f"""(
              WHERE {RESTAURANT} AND city IS NOT NULL AND review_count IS NOT NULL),
        m AS (SELECT city, max(review_count) AS max_review FROM r GROUP BY city)
   SELECT r.name, r.categories, r.review_count, r.state, r.stars, r.latitude, r.longitude,
-         r.city, m.max_review
+         r.city, m.max_review, r.business_id
   FROM r JOIN m ON r.city = m.city AND r.review_count = m.max_review)"""
 
-MOST_REVIEWED_PER_CITY_SQL = f"SELECT * FROM {MOST_REVIEWED} ORDER BY review_count DESC"
+_WINNER_COLUMNS = "name, categories, review_count, state, stars, latitude, longitude, city, max_review"
+
+MOST_REVIEWED_PER_CITY_SQL = f"""
+SELECT {_WINNER_COLUMNS} FROM {MOST_REVIEWED}
+ORDER BY review_count DESC, city NULLS FIRST, name NULLS FIRST, business_id"""
 
 WINNER_STATES_SQL = f"SELECT DISTINCT state FROM {MOST_REVIEWED}"
 
-WINNERS_IN_STATE_SQL = f"SELECT * FROM {MOST_REVIEWED} WHERE state = 'NV'"
+WINNERS_IN_STATE_SQL = f"""
+SELECT {_WINNER_COLUMNS} FROM {MOST_REVIEWED} WHERE state = 'NV'
+ORDER BY review_count DESC, city NULLS FIRST, name NULLS FIRST, business_id"""
 
 POPULAR_CATEGORIES_SQL = f"""
 SELECT name, count(*) AS count
 FROM (SELECT unnest(string_split(categories, ', ')) AS name FROM {CATERING})
 WHERE name <> '' AND name NOT IN ('Restaurants', 'Food')
 GROUP BY name
-ORDER BY count DESC"""
+ORDER BY count DESC, name"""
 
 CITY_ROWS = f"""(SELECT name, stars, review_count, latitude, longitude, city
   FROM {DISTINCT_BUSINESS} WHERE city = 'Las Vegas')"""

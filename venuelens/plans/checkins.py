@@ -143,12 +143,12 @@ def visits_by_place(checkin: DataFrame, business: DataFrame, key: str) -> DataFr
 
 def checkins_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_by_place(*_tables(spark, data_dir), "state").orderBy(
-        F.col("checkin_count").desc())
+        F.col("checkin_count").desc(), "state")
 
 
 def checkins_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits_by_place(*_tables(spark, data_dir), "city").orderBy(
-        F.col("checkin_count").desc())
+        F.col("checkin_count").desc(), "city")
 
 
 def checkin_share_by_state(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

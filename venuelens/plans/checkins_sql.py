@@ -74,9 +74,11 @@ GROUP BY business_id"""
 BY_PLACE = "(SELECT {key}, CAST(sum(checkin_count) AS BIGINT) AS checkin_count " \
            "FROM (" + BUSINESS_CHECKINS_SQL + ") WHERE {key} IS NOT NULL GROUP BY {key})"
 
-CHECKINS_BY_STATE_SQL = f"SELECT * FROM {BY_PLACE.format(key='state')} ORDER BY checkin_count DESC"
+CHECKINS_BY_STATE_SQL = f"""
+SELECT * FROM {BY_PLACE.format(key='state')} ORDER BY checkin_count DESC, state"""
 
-CHECKINS_BY_CITY_SQL = f"SELECT * FROM {BY_PLACE.format(key='city')} ORDER BY checkin_count DESC"
+CHECKINS_BY_CITY_SQL = f"""
+SELECT * FROM {BY_PLACE.format(key='city')} ORDER BY checkin_count DESC, city"""
 
 
 def _share(key: str, label: str) -> str:

@@ -82,7 +82,8 @@ def term_counts(texts: DataFrame, column: str = "text", *by: str) -> DataFrame:
 
 def tip_term_frequencies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Word counts over the cleaned tips of the top-rated restaurants' names."""
-    return term_counts(top_restaurant_tips(spark, data_dir, k)).orderBy(F.col("count").desc())
+    return term_counts(top_restaurant_tips(spark, data_dir, k)).orderBy(
+        F.col("count").desc(), "term")
 
 
 def tip_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _words(source: str, column: str, *by: str) -> str:
 
 TIP_TERM_FREQUENCIES_SQL = f"""
 SELECT term, count(*) AS count FROM {_words(TOP_RESTAURANT_TIPS_SQL, 'text')}
-GROUP BY term ORDER BY count DESC"""
+GROUP BY term ORDER BY count DESC, term"""
 
 TIP_TERMS_PER_BUSINESS_SQL = f"""
 SELECT business_id, term, count(*) AS count
