@@ -79,3 +79,27 @@ def test_friend_queries_on_delivered_users(spark, data_dirs):
     distinct_users = users.reviewer_dedup(spark, data_dir).count()
     assert components.count() == distinct_users == ranks.count()
     assert sum(r.score for r in ranks.collect()) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("method", [graph.connected_components,
+                                    graph.connected_components_by_labels])
+def test_long_chain_and_isolated_vertices(spark, method):
+    ids = [f"v{i:03d}" for i in range(120)]
+    order = ids[:]
+    random.Random(4).shuffle(order)
+    links = [(order[i], order[i + 1]) for i in range(59)]  # one path through 60 vertices
+    links += [(ids[100], ids[101]), (ids[101], ids[100]), (ids[102], ids[102])]
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame(links, "src string, dst string")
+    got = {r.id: r.component for r in method(vertices, edges, max_iterations=200).collect()}
+    assert got == _components(ids, [(a, b) for a, b in links if a != b])
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_label_propagation_matches_union_find(spark, seed):
+    ids, links = _random_graph(50, 40, seed)
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame(links, "src string, dst string")
+    got = {r.id: r.component for r in
+           graph.connected_components_by_labels(vertices, edges).collect()}
+    assert got == _components(ids, links)

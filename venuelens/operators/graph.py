@@ -22,10 +22,64 @@ def undirected(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """(src, dst) in both directions for undirected pairs (a, b), without self-loops."""
+    forward = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    backward = pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex around it."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        "src", F.least("src", "_m").alias("_m"))
+    moved = links.join(smallest, on="src").where(F.col("dst") > F.col("src"))
+    return _both_ways(moved.select(F.col("dst").alias("a"), F.col("_m").alias("b")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    lower = links.where(F.col("dst") < F.col("src"))
+    smallest = lower.groupBy("src").agg(F.min("dst").alias("_m"))
+    moved = lower.join(smallest, on="src").select(F.col("dst").alias("a"), F.col("_m").alias("b"))
+    own = smallest.select(F.col("src").alias("a"), F.col("_m").alias("b"))
+    return _both_ways(moved.unionByName(own))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame,
+                         max_iterations: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
+    ``vertices`` has an ``id`` column, ``edges`` has ``src`` and ``dst``
+    (direction is ignored).  Rounds alternate the large-star and small-star
+    steps of Kiveris et al. (2014): each rewires links so every component
+    contracts towards a star around its smallest vertex, which takes about
+    logarithmically many rounds however long the paths in the graph are.
+    Each round's links are checkpointed; rounds stop when a round leaves
+    the links unchanged.  A vertex then belongs to the smallest vertex among
+    itself and its neighbours; a vertex without links is its own component.
+    """
+    checkpoint_root(vertices.sparkSession)
+    links = _both_ways(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
+    for _ in range(max_iterations):
+        rewired = _small_star(_large_star(links).checkpoint()).checkpoint()
+        before = links.select("src", "dst", F.lit(True).alias("_old"))
+        after = rewired.select("src", "dst", F.lit(True).alias("_new"))
+        changed = before.join(after, on=["src", "dst"], how="full_outer").where(
+            F.col("_old").isNull() | F.col("_new").isNull()).count()
+        links = rewired
+        if changed == 0:
+            centres = links.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("_m"))
+            labelled = vertices.select("id").distinct().join(centres, on="id", how="left")
+            return labelled.select("id", F.least("id", F.coalesce("_m", "id")).alias("component"))
+    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+
+
+def connected_components_by_labels(vertices: DataFrame, edges: DataFrame,
+                                   max_iterations: int = 100,
+                                   checkpoint_every: int = 1) -> DataFrame:
+    """The same labels by min-label propagation.
+
     ``vertices`` has an ``id`` column, ``edges`` has ``src`` and ``dst``
     (direction is ignored).  Each round a vertex takes the smallest label
     among itself and its neighbours; rounds stop when no label changes, which
