@@ -140,7 +140,7 @@ def test_popular_categories_counts_repeats(spark, scratch):
 
 @pytest.mark.parametrize("text, cleaned", [
     ("Don't MISS the crème/soup, 10/10!", "dont miss crmesoup"),
-    ("good good", "good good"),
+    ("good\u00a0good", "good good"),
     ("It is 5!", ""),
     (None, None),
     ("  tabs\tand\nnewlines here ", "tabs newlines"),
@@ -225,3 +225,26 @@ def test_top_checkin_businesses_smallest_first(spark, scratch):
     folder = write_tables(spark, scratch, business=rows, checkin=checkin)
     counts = [r.checkin_count for r in checkins.top_checkin_businesses(spark, folder).collect()]
     assert counts == list(range(3, 13))
+
+
+def test_results_ignore_the_session_time_zone(spark, scratch):
+    import datetime as dt
+
+    from venuelens.plans import feed
+    folder = write_tables(
+        spark, scratch, business=[biz("a")],
+        checkin=[{"business_id": "a", "date": "2020-03-08 02:30:00, 2020-03-08 23:10:00"}])
+    parsed = spark.createDataFrame(
+        [("b", "u", "2019-07-01 00:00:00", dt.datetime(2019, 7, 2, 0, 0, 1,
+                                                      tzinfo=dt.timezone.utc))],
+        "business_id string, user_id string, date string, received_at timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        hours = {r.hour: r.checkin_count for r in checkins.checkins_by_hour(spark, folder).collect()}
+        days = {(r.weekday, r.hour) for r in checkins.checkins_by_weekday_hour(spark, folder).collect()}
+        lag = feed.late_rows(parsed).first().lag_seconds
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours == {2: 1, 23: 1}
+    assert days == {("Sunday", 2), ("Sunday", 23)}
+    assert lag == 86401
