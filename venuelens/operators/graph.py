@@ -127,8 +127,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     nodes = vertices.select("id").distinct()
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = links.join(degree, on="src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).checkpoint()
+    # Links are laid out by source once; each round's values arrive grouped
+    # by vertex, so a sort-merge join can reuse this layout instead of moving
+    # the links again (small value sets are simply broadcast).
+    partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = (links.join(degree, on="src")
+                .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
+                .repartition(partitions, "src").checkpoint())
 
     def step(values: DataFrame) -> DataFrame:
         sources = weighted.join(values.withColumnRenamed("id", "src"), on="src", how="left")
