@@ -52,3 +52,14 @@ def test_outputs(spark, data_dirs, scratch):
     jobs.main(["business_dedup", "--data", data, "--out", table])
     assert spark.read.parquet(table).count() == \
         catalog.queries()["business_dedup"](spark, data).count()
+
+
+def test_merge_job_is_idempotent(spark, data_dirs, scratch, capsys):
+    data = data_dirs["sf0.001"]
+    table = os.path.join(scratch, "tip_table")
+    jobs.main(["merge_tip_feed", "--data", data, "--out", table])
+    first = spark.read.parquet(table).count()
+    jobs.main(["merge_tip_feed", "--data", data, "--out", table])
+    assert spark.read.parquet(table).count() == first
+    assert first == catalog.queries()["merge_tip_feed"](spark, data).count()
+    assert '"rows_added": 0' in capsys.readouterr().out

@@ -110,3 +110,25 @@ def test_append_new_rows_keeps_existing_repeats(spark, data_dirs, scratch):
     fresh = spark.createDataFrame([("brand new", None, None, "b", None)], TIP)
     assert sinks.append_new_rows(spark, fresh, table, TIP.fieldNames()) == 1
     assert spark.read.parquet(table).count() == tip.count() + 1
+
+
+def test_inferred_reads_and_conform(spark, scratch):
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([("a", 1, 2.5), ("b", None, None)], "k string, n int, x double")
+    json_path, csv_path = os.path.join(scratch, "j"), os.path.join(scratch, "c")
+    sinks.write_json(df, json_path)
+    sinks.write_csv(df, csv_path, header=True, mode="overwrite")
+    inferred = tables.read_json(spark, json_path, infer=True)
+    assert set(inferred.columns) == {"k", "n", "x"} and inferred.count() == 2
+    from_csv = tables.read_csv(spark, csv_path, header=True, infer=True)
+    assert dict(from_csv.dtypes)["x"] == "double"
+    typed = tables.conform(inferred, T.StructType([T.StructField("x", T.DoubleType()),
+                                                  T.StructField("k", T.StringType())]))
+    assert typed.columns == ["x", "k"] and typed.schema["x"].dataType == T.DoubleType()
+    assert len(sinks.preview(df, 1)) == 1
+    try:
+        tables.read_json(spark, json_path)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("reading JSON without a schema must be asked for")
