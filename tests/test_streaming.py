@@ -122,3 +122,22 @@ def test_checkin_records_stream_survives_restart(spark, data_dirs, scratch):
     expected = checkin_plans.checkin_records(spark, data_dir)
     got = checkin_streams.streamed_records(spark, out)
     assert compare(spark_rows(got), spark_rows(expected)) == []
+
+
+def test_stream_runner_resumes(spark, data_dirs, scratch):
+    from venuelens.streaming.__main__ import main
+    data_dir = data_dirs["sf0.001"]
+    table = pq.read_table(os.path.join(data_dir, "tip_feed.parquet")).sort_by("received_at")
+    staged = _split_files(table, os.path.join(scratch, "staged"), 2, "feed")
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("incoming", "tables", "ckpt"))
+    os.makedirs(source)
+    args = ["--source", source, "--out", out, "--checkpoints", ckpt]
+    for path in staged:
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        main(["ingest", *args])
+        main(["daily-counts", "--out", out, "--checkpoints", ckpt])
+    expected = _expected_ingest(spark, load(spark, data_dir, "tip_feed"))
+    got = tip_feed.ingested_tips(spark, os.path.join(out, "tips"))
+    assert compare(spark_rows(got), spark_rows(expected.select(*got.columns))) == []
+    days = tip_feed.daily_counts(spark, os.path.join(out, "tips_per_day"))
+    assert days.agg(F.sum("tips")).first()[0] == got.count()

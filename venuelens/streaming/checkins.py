@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuelens.plans.checkins import RECORD_COLUMNS, unpack_visits
 from venuelens.sources.schemas import CHECKIN
+from venuelens.streaming import interval
 
 
 def start_checkin_records(spark: SparkSession, source: str, business: DataFrame, out_path: str,
@@ -33,7 +34,7 @@ def start_checkin_records(spark: SparkSession, source: str, business: DataFrame,
     writer = (unpack_visits(known).writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
+        processingTime=interval(spark))
     return writer.start()
 
 

@@ -30,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from venuelens.plans.feed import PARSED_COLUMNS, validate
 from venuelens.sources.schemas import TIP_FEED
+from venuelens.streaming import interval
 
 INGESTED = T.StructType([
     T.StructField("line_id", T.StringType()),
@@ -64,7 +65,7 @@ def _start(frame: DataFrame, path: str, checkpoint: str, available_now: bool) ->
     writer = (frame.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
+        processingTime=interval(frame.sparkSession))
     return writer.start()
 
 
@@ -144,7 +145,7 @@ def start_daily_counts(spark: SparkSession, tips_path: str, result_path: str,
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
+        processingTime=interval(spark))
     return writer.start()
 
 
@@ -167,7 +168,7 @@ def start_business_counts(spark: SparkSession, tips_path: str, result_path: str,
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
+        processingTime=interval(spark))
     return writer.start()
 
 
