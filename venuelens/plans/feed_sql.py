@@ -3,9 +3,10 @@
 _FULL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _INTEGRAL = "('BIGINT', 'UBIGINT')"
 
-# Every feed line with its first failed rule (null when valid).
+# Every feed line with its first failed rule (null when valid); arrival times
+# as UTC wall-clock timestamps.
 CHECKED = f"""(
-  SELECT value, received_at,
+  SELECT value, timezone('UTC', received_at) AS received_at,
     CASE
       WHEN NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT'
         THEN 'not_json'
