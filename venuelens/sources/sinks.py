@@ -77,8 +77,13 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: li
     fresh = incoming.dropDuplicates(keys)
     existing = _read_existing(spark, table, incoming)
     if existing is not None:
-        fresh = fresh.join(existing.select(*keys), on=_null_safe(keys, fresh, existing),
-                           how="left_anti")
+        # Semi-join the stored keys against the incoming ones (the side Spark
+        # can broadcast when a delivery is small), then drop those matches.
+        probe = fresh.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+        stored = existing.select(*keys)
+        held = stored.join(probe, on=_null_safe(keys, stored, probe, "_in_"), how="left_semi")
+        held = held.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+        fresh = fresh.join(held, on=_null_safe(keys, fresh, held, "_held_"), how="left_anti")
     checkpoint_root(spark)
     fresh = fresh.checkpoint()
     added = fresh.count()
@@ -87,10 +92,10 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: li
     return added
 
 
-def _null_safe(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
+def _null_safe(keys: list[str], left: DataFrame, right: DataFrame, prefix: str) -> Column:
     cond = None
     for key in keys:
-        term = left[key].eqNullSafe(right[key])
+        term = left[key].eqNullSafe(right[f"{prefix}{key}"])
         cond = term if cond is None else cond & term
     return cond
 
