@@ -1,3 +1,5 @@
 """Table schemas, readers and writers."""
 
 from venuelens.sources.schemas import SCHEMAS
+
+__all__ = ["SCHEMAS"]
