@@ -53,12 +53,12 @@ def _csv_one_file(spark, df, out, params):
 
 
 def _text_one_file(spark, df, out, params):
-    sinks.write_text(df, out, single_file=True)
+    sinks.write_text(df, out, mode="overwrite", single_file=True)
 
 
 def _text_named(spark, df, out, params):
     name = params.get("name", "Copper Kettle")
-    sinks.write_text(df, os.path.join(out, name), single_file=True)
+    sinks.write_text(df, os.path.join(out, name), mode="overwrite", single_file=True)
 
 
 def _upsert(keys):
@@ -82,7 +82,8 @@ def _parquet(spark, df, out, params):
     df.write.mode("overwrite").parquet(out)
 
 
-# Where each query's result goes by default; unlisted queries write Parquet.
+# Where each query's result goes by default; unlisted queries write Parquet,
+# replacing the target folder.
 OUTPUTS: dict[str, Writer] = {
     "catering_businesses": _json,
     "top_reviewed_per_city": _json,

@@ -1,5 +1,8 @@
 """Writers for the exchange formats, and idempotent loads into tables.
 
+Writers refuse an existing target unless ``mode="overwrite"`` is passed, in
+which case Spark replaces the target folder.
+
 ``single_file=True`` narrows the output to one part file.  It routes every
 row through one task, so it is only meant for results whose size is bounded
 (top-k lists, per-city summaries); large results keep their partitions.
@@ -27,13 +30,14 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
      .option("header", header).option("sep", sep).csv(path))
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists",
+               single_file: bool = False) -> None:
     """JSON lines; null fields are left out of each object."""
     _narrow(df, single_file).write.mode(mode).json(path)
 
 
-def write_text(df: DataFrame, path: str, column: str | None = None, mode: str = "overwrite",
-               single_file: bool = False) -> None:
+def write_text(df: DataFrame, path: str, column: str | None = None,
+               mode: str = "errorifexists", single_file: bool = False) -> None:
     """One string per line; an empty string becomes a blank line, null an empty line."""
     col = column or df.columns[0]
     out = df.select(F.coalesce(F.col(col), F.lit("")).alias("value"))
@@ -41,7 +45,7 @@ def write_text(df: DataFrame, path: str, column: str | None = None, mode: str =
 
 
 def write_geojson(collections: DataFrame, path: str, by: tuple[str, ...] = (),
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     """Write FeatureCollection documents, one per group of ``by``.
 
     ``collections`` carries a ``geojson`` text column as built by
