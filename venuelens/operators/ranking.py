@@ -136,9 +136,11 @@ def top_k_with_remainder(df: DataFrame, key: str, measure: str, label: str,
             .groupBy(key, flag_name).agg(F.sum(measure).alias(measure)))
     # At most k + 1 rows remain, so a window over all of them is cheap.
     total = F.sum(measure).over(Window.partitionBy(F.lit(1)))
-    return rows.select(key, F.col(measure).cast("long").alias(measure),
-                       F.try_divide(F.col(measure).cast("double"), total).alias(share_name),
-                       flag_name)
+    shares = rows.select(key, F.col(measure).cast("long").alias(measure),
+                         F.try_divide(F.col(measure).cast("double"), total).alias(share_name),
+                         flag_name)
+    # Leading groups largest first, the remainder last: the order of the slices.
+    return shares.orderBy(flag_name, F.col(measure).desc(), key)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:

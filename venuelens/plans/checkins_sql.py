@@ -96,7 +96,8 @@ SELECT {key}, CAST(checkin_count AS BIGINT) AS checkin_count,
        CASE WHEN (SELECT t FROM total) = 0 THEN NULL
             ELSE checkin_count / (SELECT t FROM total) END AS share,
        is_other
-FROM rows"""
+FROM rows
+ORDER BY is_other, checkin_count DESC, {key}"""
 
 
 CHECKIN_SHARE_BY_STATE_SQL = _share("state", "other states")
