@@ -16,6 +16,7 @@ RUN_WHEN_CALLED = {"tip_feed_stream_ingest", "tip_feed_stream_daily_counts",
                    "friend_components", "friend_influence_rank", "checkin_other_cities"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "ExistingRDD")
+PAIR_NODES = ("CartesianProduct", "NestedLoopJoin")
 
 
 def plan_text(df) -> str:
@@ -27,9 +28,9 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(set(catalog.queries()) - RUN_WHEN_CALLED))
-def test_no_python_in_plan(spark, data_dirs, name):
+def test_no_python_or_pairs_in_plan(spark, data_dirs, name):
     plan = plan_text(catalog.queries()[name](spark, data_dirs["sf0.001"]))
-    assert not [node for node in PYTHON_NODES if node in plan]
+    assert not [node for node in PYTHON_NODES + PAIR_NODES if node in plan]
 
 
 @pytest.mark.parametrize("name", ["top_reviewed_per_city", "most_reviewed_per_city",
