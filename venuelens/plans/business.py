@@ -71,6 +71,8 @@ def top_rated(business: DataFrame, min_reviews: int = 100, k: int = 10) -> DataF
 
 def top_rated_restaurants(spark: SparkSession, data_dir: str, min_reviews: int = 100,
                           k: int = 10) -> DataFrame:
+    """The k best-rated restaurants with at least ``min_reviews`` reviews: name, categories,
+    review count, stars."""
     return top_rated(_business(spark, data_dir), min_reviews, k)
 
 
@@ -119,6 +121,8 @@ def category_popularity(business: DataFrame) -> DataFrame:
 
 
 def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each category name occurs among catering businesses, umbrella names left out,
+    largest first."""
     return category_popularity(_business(spark, data_dir))
 
 
@@ -212,17 +216,22 @@ def city_extract(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
 
 
 def city_businesses(spark: SparkSession, data_dir: str, city: str = "Las Vegas") -> DataFrame:
+    """Businesses of one exactly-named city with rating, reviews and coordinates, for a city
+    map."""
     return city_extract(_business(spark, data_dir), city)
 
 
 def city_popular(spark: SparkSession, data_dir: str, city: str = "Las Vegas",
                  reviews_above: int = 500) -> DataFrame:
+    """Businesses of one city with more than ``reviews_above`` reviews."""
     return city_extract(_business(spark, data_dir), city).where(
         F.col("review_count") > reviews_above)
 
 
 def city_popular_high_rated(spark: SparkSession, data_dir: str, city: str = "Las Vegas",
                             reviews_above: int = 500, stars_above: float = 4) -> DataFrame:
+    """Businesses of one city with more than ``reviews_above`` reviews and more than
+    ``stars_above`` stars."""
     return city_extract(_business(spark, data_dir), city).where(
         (F.col("review_count") > reviews_above) & (F.col("stars") > stars_above))
 
@@ -280,6 +289,7 @@ def attribute_rows(business: DataFrame) -> DataFrame:
 
 
 def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per top-level attribute of each business, values as text."""
     return attribute_rows(_business(spark, data_dir))
 
 
@@ -300,6 +310,7 @@ def hours_rows(business: DataFrame, *extra: str) -> DataFrame:
 
 
 def business_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per weekday of each business's opening hours, as opening and closing minute."""
     return hours_rows(distinct_businesses(_business(spark, data_dir), "hours"))
 
 
@@ -321,6 +332,7 @@ def open_at(business: DataFrame, day: str = "Friday", minute: int = 23 * 60) ->
 
 def open_late_restaurants(spark: SparkSession, data_dir: str, day: str = "Friday",
                           minute: int = 23 * 60) -> DataFrame:
+    """Restaurants open on ``day`` at ``minute`` past midnight (late on Friday by default)."""
     return open_at(_business(spark, data_dir), day, minute)
 
 

@@ -37,7 +37,8 @@ MOST_REVIEWED = f"""(
          r.city, m.max_review, r.business_id
   FROM r JOIN m ON r.city = m.city AND r.review_count = m.max_review)"""
 
-_WINNER_COLUMNS = "name, categories, review_count, state, stars, latitude, longitude, city, max_review"
+_WINNER_COLUMNS = ("name, categories, review_count, state, stars, latitude, longitude, city, "
+                   "max_review")
 
 MOST_REVIEWED_PER_CITY_SQL = f"""
 SELECT {_WINNER_COLUMNS} FROM {MOST_REVIEWED}

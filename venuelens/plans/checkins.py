@@ -77,18 +77,22 @@ def _count_by(records: DataFrame, *units: str) -> DataFrame:
 
 
 def checkins_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per calendar year, ascending."""
     return _count_by(checkin_records(spark, data_dir), "year").orderBy("year")
 
 
 def checkins_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per month of the year over all years, December first."""
     return _count_by(checkin_records(spark, data_dir), "month").orderBy(F.col("month").desc())
 
 
 def checkins_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per hour of the day as written, ascending."""
     return _count_by(checkin_records(spark, data_dir), "hour").orderBy("hour")
 
 
 def checkins_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per calendar month, as a monthly time series."""
     return _count_by(checkin_records(spark, data_dir), "year", "month")
 
 
@@ -104,6 +108,7 @@ def checkins_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkins_per_business_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per business and calendar year."""
     records = checkin_records(spark, data_dir)
     typed = records.select("business_id", whole_number(F.col("year")).alias("year"))
     return typed.where(F.col("year").isNotNull()).groupBy("business_id", "year").agg(
@@ -142,11 +147,13 @@ def visits_by_place(checkin: DataFrame, business: DataFrame, key: str) -> DataFr
 
 
 def checkins_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total visits per state, largest first."""
     return visits_by_place(*_tables(spark, data_dir), "state").orderBy(
         F.col("checkin_count").desc(), "state")
 
 
 def checkins_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total visits per city name (equal names in different states merge), largest first."""
     return visits_by_place(*_tables(spark, data_dir), "city").orderBy(
         F.col("checkin_count").desc(), "city")
 

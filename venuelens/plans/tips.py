@@ -38,6 +38,7 @@ def cleaned(tip: DataFrame) -> DataFrame:
 
 
 def clean_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tip with business, author, date and its cleaned text."""
     return cleaned(load(spark, data_dir, "tip"))
 
 
@@ -87,6 +88,7 @@ def tip_term_frequencies(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def tip_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts in the cleaned tips of each business."""
     return term_counts(clean_tips(spark, data_dir), "clean_text", "business_id")
 
 
@@ -106,6 +108,7 @@ def tip_terms_by_city(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 # --- activity ----------------------------------------------------------------------------
 
 def tips_per_business_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips and tip likes per business and year written."""
     tip = load(spark, data_dir, "tip")
     typed = tip.select("business_id", whole_number(F.substring("date", 1, 4)).alias("year"),
                        "compliment_count")
@@ -115,6 +118,7 @@ def tips_per_business_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips written in each hour of the day, for tips with a full timestamp."""
     tip = load(spark, data_dir, "tip")
     full = tip.where(F.col("date").rlike(FULL_VISIT_PATTERN))
     return full.groupBy(F.substring("date", 12, 2).cast("long").alias("hour")).agg(
@@ -150,6 +154,7 @@ def top_tippers_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 # --- validation ------------------------------------------------------------------------------
 
 def orphan_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips whose business id matches no business, counted per id."""
     tip, business = _tables(spark, data_dir)
     orphans = tip.join(business.select("business_id"), on="business_id", how="left_anti")
     return orphans.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))

@@ -31,6 +31,7 @@ def top_reviewers(reviewer: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k users with most reviews, with fans and three compliment counts."""
     return top_reviewers(load(spark, data_dir, "reviewer"), k)
 
 
@@ -45,6 +46,7 @@ def reviewer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users_by_compliments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k users with most compliments of all kinds."""
     users = load(spark, data_dir, "reviewer")
     total = sum((F.coalesce(F.col(f"compliment_{kind}"), F.lit(0)) for kind in COMPLIMENT_KINDS),
                 F.lit(0).cast("long"))
@@ -53,6 +55,7 @@ def top_users_by_compliments(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def elite_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users listing each elite year."""
     users = _users(spark, data_dir, "elite")
     years = users.select("user_id", F.explode(F.array_distinct(
         F.filter(F.split("elite", ","), lambda y: y != ""))).alias("year"))
@@ -60,6 +63,7 @@ def elite_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_by_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who joined in each year and their mean review count."""
     users = _users(spark, data_dir, "member_since", "review_count")
     typed = users.select(whole_number(F.substring("member_since", 1, 4)).alias("year"),
                          "review_count")
@@ -98,6 +102,7 @@ def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users list each number of friends."""
     counts = friend_counts(spark, data_dir)
     return counts.groupBy("friends").agg(F.count(F.lit(1)).alias("users"))
 
