@@ -129,7 +129,9 @@ def start_daily_counts(spark: SparkSession, tips_path: str, result_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep tips per written day up to date; late tips update their own day.
 
-    The state holds one count per calendar day.  Each batch writes the whole
+    There is no watermark on purpose: a tip written months before it arrives
+    must still count for its day, and a watermark would drop it.  The state
+    stays small anyway, one count per calendar day.  Each batch writes the whole
     (small) aggregate as a snapshot under its batch id, so a replayed batch
     rewrites its own snapshot and readers always see a complete one
     (``daily_counts`` takes the latest).
