@@ -151,7 +151,6 @@ def duckdb_sql() -> dict[str, str]:
         "tip_feed_stream_daily_counts": feed_sql.TIP_FEED_STREAM_DAILY_COUNTS_SQL,
         "tip_feed_stream_ingest": feed_sql.TIP_FEED_STREAM_INGEST_SQL,
         "geojson_features": geo_sql.GEOJSON_FEATURES_SQL,
-        "top_reviewed_per_city": geo_sql.TOP_REVIEWED_PER_CITY_SQL,
         "clean_tips": tips_sql.CLEAN_TIPS_SQL,
         "duplicate_tips": tips_sql.DUPLICATE_TIPS_SQL,
         "named_business_tips": tips_sql.NAMED_BUSINESS_TIPS_SQL,
@@ -161,7 +160,6 @@ def duckdb_sql() -> dict[str, str]:
         "tip_terms_by_city": tips_sql.TIP_TERMS_BY_CITY_SQL,
         "tip_terms_per_business": tips_sql.TIP_TERMS_PER_BUSINESS_SQL,
         "tip_term_frequencies": tips_sql.TIP_TERM_FREQUENCIES_SQL,
-        "top_rated_restaurants": tips_sql.TOP_RATED_RESTAURANTS_SQL,
         "top_restaurant_tips": tips_sql.TOP_RESTAURANT_TIPS_SQL,
         "top_tippers_per_city": tips_sql.TOP_TIPPERS_PER_CITY_SQL,
         "user_tip_activity": tips_sql.USER_TIP_ACTIVITY_SQL,
