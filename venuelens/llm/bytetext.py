@@ -2,8 +2,8 @@
 
 The texts of an Arrow batch already lie back to back in one byte buffer, so
 words are found and hashed for many texts at once with NumPy.  Texts are
-handled in slices of a few megabytes, which bounds a task's memory by the
-longest single text rather than by the batch.
+handled in slices that fit a processor's cache; a longer text is a slice of its
+own, so a task's memory is bounded by its longest single text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -21,19 +21,10 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def _byte_values() -> np.ndarray:
-    """A random 64-bit value per byte; A-Z share the values of a-z."""
-    values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
-    values[_SPACES] = 0
-    return values
-
-
-_VALUES = _byte_values()
+# Bytes as words see them: A-Z in lower case, white space as 0.  A real NUL byte
+# belongs to words and takes a value that UTF-8 never uses.
+_FOLDED = bytes(0 if b in b" \t\n\v\f\r" else 0xFF if b == 0 else b + 32 if 65 <= b <= 90 else b
+                for b in range(256))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -90,7 +81,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     texts = len(offsets) - 1
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(texts + 1, np.int64)
-    inside = ~_SPACES[data]
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED), dtype=np.uint8)
+    inside = folded != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -100,15 +92,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     tails = heads[1:] - 1
     ends[tails] = inside[tails]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _POWERS.get(len(data))
-    sums = _VALUES[data]
-    sums *= up
-    np.cumsum(sums, out=sums)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = mix((sums[stops] - before) * down[starts])
+    up, down = _POWERS.get(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(folded * up[1:], out=sums[1:])
+    hashes = mix((sums[stops + 1] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; quicker than np.unique on short arrays."""
+    values = np.sort(values)
+    keep = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray,
                    size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size``-word shingles of each text, and their offsets per text.

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm.bytetext import shingle_hashes, text_slices, word_hashes
+from venuelens.llm.bytetext import distinct, shingle_hashes, text_slices, word_hashes
 from venuelens.operators.graph import connected_components
 from venuelens.session import checkpoint_root
 
@@ -40,6 +40,7 @@ from venuelens.session import checkpoint_root
 FREQUENT_SHINGLES = 500_000
 FREQUENT_FROM = 8
 COUNTED_AT_ONCE = 4_000_000
+MARK_SLOTS = 1 << 20
 _LAST = np.uint64(1 << 63)
 
 
@@ -48,38 +49,56 @@ def _document_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for start, end, data, offsets in text_slices(column):
         hashes, places = shingle_hashes(*word_hashes(data, offsets))
         for i in range(end - start):
-            yield start + i, np.unique(hashes[places[i]:places[i + 1]])
+            yield start + i, distinct(hashes[places[i]:places[i + 1]])
 
 
-def _frequent_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that recur among some millions of neighbours, with their counts.
+_FACTS = "id long, n_shingles long, digest binary, shingle long, documents long"
+
+
+def _digest(members: np.ndarray) -> bytes:
+    return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
+
+
+def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows: every text with the size and digest of its shingle set,
+    and shingles that recur among some millions of neighbours, with their counts.
 
     A shingle that is frequent in the whole corpus is frequent in at least one
     such part, so none is missed.
     """
     held, size = [], 0
+    names = ["id", "n_shingles", "digest", "shingle", "documents"]
 
     def counted() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        keep = counts >= max(3, 2 * size // COUNTED_AT_ONCE * FREQUENT_FROM // 2)
-        return pa.RecordBatch.from_pydict({
-            "shingle": found[keep].astype(np.int64), "documents": counts[keep].astype(np.int64)})
+        keep = counts >= (FREQUENT_FROM if 2 * size > COUNTED_AT_ONCE else 3)
+        none = pa.nulls(int(keep.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [none, none, pa.nulls(len(none), pa.binary()), pa.array(found[keep].astype(np.int64)),
+             pa.array(counts[keep].astype(np.int64))], names=names)
 
     for batch in batches:
-        for _, members in _document_sets(batch.column(0)):
+        sizes, digests = [], []
+        for _, members in _document_sets(batch.column("text")):
+            sizes.append(len(members))
+            digests.append(_digest(members))
             held.append(members)
             size += len(members)
             if size >= COUNTED_AT_ONCE:
                 yield counted()
                 held, size = [], 0
+        none = pa.nulls(len(batch), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+             none, none], names=names)
     if size:
         yield counted()
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """The most frequent shingles of a one-column frame of texts, ascending."""
-    parts = texts.mapInArrow(_frequent_parts, "shingle long, documents long")
-    frequent = (parts.groupBy("shingle").agg(F.sum("documents").alias("documents"))
+def _most_frequent(facts: DataFrame) -> np.ndarray:
+    """The shingles that stand in most texts, ascending."""
+    frequent = (facts.where(F.col("shingle").isNotNull()).groupBy("shingle")
+                .agg(F.sum("documents").alias("documents"))
                 .where(F.col("documents") >= FREQUENT_FROM)
                 .orderBy(F.desc("documents"), "shingle").limit(FREQUENT_SHINGLES))
     return np.sort(frequent.toArrow().column("shingle").to_numpy().astype(np.uint64))
@@ -90,27 +109,27 @@ def leading(size, percent: int):
     return size - (size * percent + 99) // 100 + 1
 
 
-def _rows_of(frequent, percent: int):
-    """Per text: the size of its shingle set, a digest of the set, its leading shingles."""
+def _leading_columns(frequent, percent: int):
+    """Per text: the size and digest of its shingle set, and its leading shingles."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = frequent.value
         for batch in batches:
             sizes, digests, columns = [], [], []
             for _, members in _document_sets(batch.column("text")):
                 sizes.append(len(members))
-                digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
+                digests.append(_digest(members))
                 if len(last):
                     place = np.minimum(np.searchsorted(last, members), len(last) - 1)
                     late = last[place] == members
                     members = np.concatenate([members[~late], members[late] | _LAST])
                 kept = leading(len(members), percent) if len(members) else 0
                 columns.append(members[:kept].view(np.int64))
-            lengths = np.concatenate([[0], np.cumsum([len(c) for c in columns])])
-            flat = np.concatenate([*columns, np.zeros(0, np.int64)])
+            lengths = np.cumsum([0, *map(len, columns)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat))],
-                names=["id", "n_shingles", "digest", "columns"])
+                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
+                                          pa.array(np.concatenate([*columns, np.zeros(0, np.int64)])))],
+                names=["id", "n", "digest", "columns"])
     return rows
 
 
@@ -119,7 +138,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in text_slices(batch.column("text")):
             hashes, places = shingle_hashes(*word_hashes(data, offsets))
-            members = [np.unique(hashes[places[i]:places[i + 1]]).view(np.int64)
+            members = [distinct(hashes[places[i]:places[i + 1]]).view(np.int64)
                        for i in range(end - start)]
             lengths = np.concatenate([[0], np.cumsum([len(m) for m in members])])
             yield pa.RecordBatch.from_arrays(
@@ -130,16 +149,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough, as (src, dst)."""
+    """The pairs (a, b) whose whole shingle sets are similar enough, as (src, dst).
+
+    Only texts whose id falls into a marked slot are hashed again.  There are
+    MARK_SLOTS slots, so the broadcast marks have a fixed bound; the joins after
+    them drop what shares a slot by chance.
+    """
     pairs = pairs.select("a", "b").checkpoint()
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = (texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, members array<long>")
-            .dropDuplicates(["id"]).checkpoint())
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("members").alias("_b")), "b"))
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARK_SLOTS)).alias("slot")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot).distinct()
+    sets = (texts.withColumn("slot", slot).join(F.broadcast(wanted), "slot", "left_semi")
+            .select("id", "text").mapInArrow(_sets, "id long, members array<long>"))
+    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("members").alias("_b")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("members").alias("_a")), "a"))
     shared = F.size(F.array_intersect("_a", "_b"))
-    return (both.withColumn("_shared", shared)
-            .where((100 + percent) * F.col("_shared") >= percent * (F.size("_a") + F.size("_b")))
+    return (both.where((100 + percent) * shared >= percent * (F.size("_a") + F.size("_b")))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -207,15 +231,18 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     checkpoint_root(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
                              ).where(F.col("id").isNotNull())
-    frequent = spark.sparkContext.broadcast(frequent_shingles(texts.select("text")))
-    rows = texts.mapInArrow(_rows_of(frequent, percent), "id long, n_shingles long, "
-                            "digest binary, columns array<long>").checkpoint()
-    classes = rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"),
-        F.min_by("columns", "id").alias("columns"))
-    entries = classes.select("id", "n", F.explode("columns").alias("column"))
+    facts = texts.mapInArrow(_facts, _FACTS).checkpoint()
+    known = facts.where(F.col("shingle").isNull()).select("id", "n_shingles", "digest")
+    frequent = spark.sparkContext.broadcast(_most_frequent(facts))
+    classes = (texts.mapInArrow(_leading_columns(frequent, percent),
+                                "id long, n long, digest binary, columns array<long>")
+               .where("n > 0").groupBy("digest").agg(
+                   F.min("id").alias("id"), F.first("n").alias("n"),
+                   F.min_by("columns", "id").alias("columns")).checkpoint())
+    entries = classes.select("id", F.explode("columns").alias("column"))
     common = entries.groupBy("column").agg(F.count(F.lit(1)).alias("_d")).where("_d > 1")
-    live = entries.join(common.select("column"), "column").withColumn("group", F.col("id")).checkpoint()
+    live = (entries.join(common.select("column"), "column").join(classes.select("id", "n"), "id")
+            .withColumn("group", F.col("id")).checkpoint())
 
     links = _verified(_leader_pairs(live, percent), texts, percent).checkpoint()
     live = _grouped(live, links)
@@ -225,7 +252,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                                       links)
     named = (classes.select("digest", "id").join(components, "id", "left")
              .select("digest", F.coalesce("component", "id").alias("component_id")))
-    return rows.join(named, "digest", "left").select(
+    return known.join(named, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "id").alias("component_id"))
 
