@@ -167,6 +167,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _similar_sizes(n_a: str, n_b: str, percent: int):
+    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+
+
 def _reaches(shared, n_a, n_b, percent: int):
     """Whether ``shared`` common leading columns leave a pair a chance.
 
@@ -181,19 +185,26 @@ def _grouped(live: DataFrame, links: DataFrame) -> DataFrame:
     """The columns with the group that the links found so far put each document in."""
     groups = connected_components(links.select(F.col("src").alias("id"))
                                   .union(links.select("dst")), links)
-    return live.select("column", "id", "n").join(groups, "id", "left").select(
-        "column", "id", "n", F.coalesce("component", "id").alias("group")).checkpoint()
+    return live.drop("group").join(groups, "id", "left").select(
+        *[c for c in live.columns if c != "group"],
+        F.coalesce("component", "id").alias("group")).checkpoint()
 
 
 def _leader_pairs(live: DataFrame, percent: int) -> DataFrame:
-    """For each group, the leading document of a column that it shares most columns with."""
-    members = live.groupBy("column", "group").agg(F.min(F.struct("id", "n")).alias("_m"))
-    leaders = live.groupBy("column").agg(F.min(F.struct("group", "id", "n")).alias("_l"))
+    """For each group, the leading document of a column that it shares most columns with.
+
+    The leader of a column is its most central document, the one whose columns
+    are the most common: among copies with small changes, the least changed.
+    """
+    central = F.struct("centrality", "id", "n", "group")
+    members = live.groupBy("column", "group").agg(F.max(central).alias("_m"))
+    leaders = live.groupBy("column").agg(F.max(central).alias("_l"))
     pairs = (members.join(leaders, "column").where(F.col("_l.group") != F.col("group"))
              .groupBy("group", F.col("_l.id").alias("a"), F.col("_m.id").alias("b"))
              .agg(F.count(F.lit(1)).alias("shared"), F.first("_l.n").alias("n_a"),
                   F.first("_m.n").alias("n_b"))
-             .where(_reaches(2 * F.col("shared"), F.col("n_a"), F.col("n_b"), percent)))
+             .where(_similar_sizes("n_a", "n_b", percent)
+                    & _reaches(2 * F.col("shared"), F.col("n_a"), F.col("n_b"), percent)))
     return pairs.groupBy("group").agg(
         F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("_p")).select("_p.*")
 
@@ -206,7 +217,7 @@ def _pairs_between_groups(live: DataFrame, percent: int) -> DataFrame:
     b = rows.select("column", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "group")])
     return (a.join(b, "column")
             .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
-                   & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+                   & _similar_sizes("n_a", "n_b", percent))
             .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("shared"),
                                          F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
             .where(_reaches(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
@@ -241,8 +252,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                    F.min_by("columns", "id").alias("columns")).checkpoint())
     entries = classes.select("id", F.explode("columns").alias("column"))
     common = entries.groupBy("column").agg(F.count(F.lit(1)).alias("_d")).where("_d > 1")
-    live = (entries.join(common.select("column"), "column").join(classes.select("id", "n"), "id")
-            .withColumn("group", F.col("id")).checkpoint())
+    live = entries.join(common, "column").checkpoint()
+    live = (live.join(classes.select("id", "n"), "id")
+            .join(live.groupBy("id").agg(F.sum("_d").alias("centrality")), "id")
+            .select("column", "id", "n", "centrality", F.col("id").alias("group")))
 
     links = _verified(_leader_pairs(live, percent), texts, percent).checkpoint()
     live = _grouped(live, links)
