@@ -26,7 +26,7 @@ from venuelens.session import checkpoint_root
 TRAINING_ROWS = 20_000
 HOLD_OUT = 4
 LEXICON_SIZE = 2_000
-BEGINNINGS = (4, 5, 6)  # letters
+BEGINNINGS = (4, 5, 6, 7)  # bytes
 NEAR_WORDS = 5
 
 # Second-person words in English, German, French and Spanish.
@@ -34,7 +34,9 @@ SECOND_PERSON = ("you", "your", "yours", "yourself", "u", "ur", "du", "dich", "d
                  "ihr", "euch", "tu", "te", "toi", "ton", "ta", "tes", "vous", "votre", "vos",
                  "ti", "tus", "usted", "ustedes", "vosotros")
 
-MEASURES = ("lexicon_density", "lexicon_words", "lexicon_strength", "near_second_person",
+CLEAR = np.log(50)  # strength of a beginning that hardly occurs in other texts
+
+MEASURES = ("lexicon_density", "lexicon_words", "lexicon_strength", "clear_words", "near_second_person",
             "second_person", "capitals", "exclamations", "punctuation", "masked_words", "log_words")
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256))
@@ -85,13 +87,13 @@ def learn_lexicon(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Codes of at most LEXICON_SIZE word beginnings, ascending, with their strength.
 
     ``texts`` has ``text`` and ``label``.  A beginning counts if it is in at least
-    three toxic texts and at least 20 times likelier there than in other texts.
+    three toxic texts and at least 5 times likelier there than in other texts.
     """
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, other = (F.col("toxic") + 0.1) / (sizes.get(1, 0) + 1), (F.col("other") + 0.1) / (sizes.get(0, 0) + 1)
     rows = (texts.select("text", "label").mapInArrow(_beginnings, "code long, toxic long, other long")
             .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-            .where("toxic >= 3").withColumn("strength", F.log(toxic / other)).where(F.col("strength") > np.log(20))
+            .where("toxic >= 3").withColumn("strength", F.log(toxic / other)).where(F.col("strength") > np.log(5))
             .orderBy(F.desc(F.col("toxic") * F.col("strength")), "code").limit(LEXICON_SIZE).collect())
     rows = sorted((r["code"], r["strength"]) for r in rows)
     return np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float)
@@ -135,6 +137,7 @@ def toxicity_measures(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray])
         density = np.bincount(owner[hits], minlength=rows)
         parts.append(np.column_stack([
             density / words, np.minimum(density, 20), np.bincount(owner[hits], strength[hits], rows) / words,
+            np.bincount(owner[strength > CLEAR], minlength=rows),
             np.bincount(owner[hits], near, rows), np.bincount(owner[people], minlength=rows) / words,
             per_text(np.flatnonzero(capitals)) / bytes_, per_text(np.flatnonzero(data == 33)) / words,
             per_text(np.flatnonzero(signs)) / words, per_text(np.flatnonzero(mask) + 1) / words,
