@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.llm.joins import without_ids
 from venuelens.session import checkpoint_root
 
 GRAM = 8
@@ -135,8 +136,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
-    leaks = find_benchmark_text(documents, benchmark).where("contaminated").select("doc_id")
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, find_benchmark_text(documents, benchmark).where("contaminated"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                         (F.col("lettered") & F.col("ambiguous")).alias("ambiguous"))
 
 
+def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, with all their columns, that have a language.
+
+    Rows without a letter go, and those where no language is likelier than all
+    the others together.  A model that knows no language rejects nothing else.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            kept = np.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], dtype=bool)
+            if shared.value.languages and len(batch):
+                kept &= np.concatenate([shared.value.decode(rows)[1] for rows in pair_profiles(texts)]) >= 0.5
+            yield batch.filter(pa.array(kept))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every delivered document; a third by id is held out of training."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

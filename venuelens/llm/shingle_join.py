@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm.bytetext import distinct, shingle_hashes, text_slices, word_hashes
+from venuelens.llm.joins import without_ids
 from venuelens.operators.graph import connected_components
 from venuelens.session import checkpoint_root
 
@@ -270,6 +271,12 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "id").alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates: of each linked group the smallest ``doc_id`` stays."""
+    found = similar_documents(documents, percent=percent)
+    return without_ids(documents, found.where("component_id != doc_id"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document of the delivered corpus."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
