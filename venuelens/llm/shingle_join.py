@@ -42,6 +42,8 @@ FREQUENT_SHINGLES = 500_000
 FREQUENT_FROM = 8
 COUNTED_AT_ONCE = 4_000_000
 MARK_SLOTS = 1 << 20
+CROWDED = 40        # columns of more documents are multiplied in blocks
+PART_ROWS = 1024
 _LAST = np.uint64(1 << 63)
 
 
@@ -210,19 +212,80 @@ def _leader_pairs(live: DataFrame, percent: int) -> DataFrame:
         F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("_p")).select("_p.*")
 
 
+def _pairs_in_block(percent: int):
+    """Pairs of one block of a crowded column, by a dense product of its documents' columns.
+
+    A pair is given out only in the first column that both have.
+    """
+    def pairs(block: pa.Table) -> pa.Table:
+        first = {name: block.column(name).to_numpy() for name in ("id", "n", "group", "part", "part_1", "part_2")}
+        column = block.column("column")[0].as_py()
+        lists = block.column("columns").combine_chunks()
+        names, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(block), len(names)), dtype=np.float32)
+        matrix[np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy()), place] = 1
+        group, n = first["group"], first["n"]
+        if first["part_1"][0] == first["part_2"][0]:
+            values, counts = np.unique(group, return_counts=True)
+            left, right = np.flatnonzero(group != values[counts.argmax()]), np.arange(len(block))
+        else:
+            left, right = (np.flatnonzero(first["part"] == first[name][0]) for name in ("part_1", "part_2"))
+        earlier, found = names < column, []
+        for at in range(0, len(left), 256):
+            rows = left[at:at + 256]
+            shared = matrix[rows] @ matrix[right].T
+            larger = np.maximum(n[rows][:, None], n[right][None])
+            both = n[rows][:, None] + n[right][None]
+            possible = (100 + percent) * (shared + (larger * percent + 99) // 100 - 1) >= percent * both
+            possible &= (group[rows][:, None] != group[right][None]) & (100 * (both - larger) >= percent * larger)
+            i, j = np.nonzero(possible)
+            new = (matrix[rows[i]][:, earlier] * matrix[right[j]][:, earlier]).sum(1) == 0
+            found.append(np.stack([first["id"][rows[i[new]]], first["id"][right[j[new]]]]))
+        found = np.sort(np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1), axis=0)
+        return pa.table({"a": found[0], "b": found[1]})
+    return pairs
+
+
+def _crowded_pairs(crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose overlap in crowded columns alone allows a link.
+
+    Such a column is cut into parts of about PART_ROWS documents, and each pair
+    of parts is one block, so no task holds a whole column.
+    """
+    parts = F.ceil(F.col("width") / PART_ROWS)
+    lists = crowded.groupBy("id").agg(F.first("n").alias("n"), F.first("group").alias("group"),
+                                      F.collect_list("column").alias("columns"),
+                                      F.collect_list(F.struct("column", "width")).alias("_each"))
+    rows = (lists.select("id", "n", "group", "columns", F.explode("_each").alias("_e"))
+            .select("id", "n", "group", "columns", "_e.*")
+            .withColumn("part", F.pmod(F.xxhash64("id"), parts))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("part_1", F.least("part", "_other")).withColumn("part_2", F.greatest("part", "_other")))
+    return (rows.drop("_other", "width").groupBy("column", "part_1", "part_2")
+            .applyInArrow(_pairs_in_block(percent), "a long, b long"))
+
+
 def _pairs_between_groups(live: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different groups whose accumulated overlap still allows a link."""
+    """All pairs from different groups whose accumulated overlap still allows a link.
+
+    In crowded columns overlaps are counted block by block.  In all others they are
+    joined and summed; there, a pair may also share as many crowded columns as
+    either document has.
+    """
     mixed = live.groupBy("column").agg(F.min("group").alias("_1"), F.max("group").alias("_2"))
     rows = live.join(mixed.where("_1 != _2").select("column"), "column", "left_semi")
-    a = rows.select("column", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "group")])
-    b = rows.select("column", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "group")])
-    return (a.join(b, "column")
-            .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
-                   & _similar_sizes("n_a", "n_b", percent))
-            .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("shared"),
-                                         F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-            .where(_reaches(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    few = rows.where(F.col("width") <= CROWDED)
+    a = few.select("column", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "group", "crowded")])
+    b = few.select("column", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "group", "crowded")])
+    sparse = (a.join(b, "column")
+              .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
+                     & _similar_sizes("n_a", "n_b", percent))
+              .groupBy("id_a", "id_b").agg(
+                  (F.count(F.lit(1)) + F.first(F.least("crowded_a", "crowded_b"))).alias("shared"),
+                  F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+              .where(_reaches(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
+              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    return sparse.union(_crowded_pairs(rows.where(F.col("width") > CROWDED), percent)).distinct()
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -252,11 +315,12 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                    F.min("id").alias("id"), F.first("n").alias("n"),
                    F.min_by("columns", "id").alias("columns")).checkpoint())
     entries = classes.select("id", F.explode("columns").alias("column"))
-    common = entries.groupBy("column").agg(F.count(F.lit(1)).alias("_d")).where("_d > 1")
+    common = entries.groupBy("column").agg(F.count(F.lit(1)).alias("width")).where("width > 1")
     live = entries.join(common, "column").checkpoint()
-    live = (live.join(classes.select("id", "n"), "id")
-            .join(live.groupBy("id").agg(F.sum("_d").alias("centrality")), "id")
-            .select("column", "id", "n", "centrality", F.col("id").alias("group")))
+    about = live.groupBy("id").agg(F.sum("width").alias("centrality"),
+                                   F.count_if(F.col("width") > CROWDED).alias("crowded"))
+    live = (live.join(about.join(classes.select("id", "n"), "id"), "id")
+            .select("column", "width", "id", "n", "centrality", "crowded", F.col("id").alias("group")))
 
     links = _verified(_leader_pairs(live, percent), texts, percent).checkpoint()
     live = _grouped(live, links)
