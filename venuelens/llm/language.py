@@ -10,7 +10,7 @@ codewords is flagged as ambiguous.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -126,9 +126,12 @@ def train_languages(documents: DataFrame, most: int = TRAINING_ROWS) -> Language
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     rows = (sample_rows(known, "doc_id", most).select("text", "lang")
             .mapInArrow(_profiled, "lang string, profile binary").toArrow())
-    found = np.frombuffer(b"".join(rows.column("profile").to_pylist()), dtype=np.uint8)
-    return fit_language_model(found.reshape(-1, SIGNS * SIGNS).astype(np.float32) / 255,
-                              rows.column("lang").to_pylist())
+    found = np.frombuffer(b"".join(rows.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, SIGNS * SIGNS)
+    seen = np.flatnonzero(found.any(0))  # most pairs of signs never occur
+    model = fit_language_model(found[:, seen].astype(np.float32) / 255, rows.column("lang").to_pylist())
+    weights = np.zeros((SIGNS * SIGNS, model.weights.shape[1]), dtype=np.float32)
+    weights[seen] = model.weights
+    return replace(model, weights=weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
