@@ -8,6 +8,8 @@ block by block, and only where a product can still reach the similarity bound:
   similar enough share at least one of these columns.
 * The order puts frequent shingles last, so that a passage that many documents
   repeat seldom makes a column.
+* Columns that hold the very same documents are one column with a weight: long
+  texts with near copies share hundreds of them.
 * Overlap counts accumulate per pair over the columns, and a pair whose count
   falls below the bound that follows from both sizes is dropped.
 * The overlap of the pairs left is counted on the whole sets.
@@ -200,11 +202,11 @@ def _leader_pairs(live: DataFrame, percent: int) -> DataFrame:
     are the most common: among copies with small changes, the least changed.
     """
     central = F.struct("centrality", "id", "n", "group")
-    members = live.groupBy("column", "group").agg(F.max(central).alias("_m"))
+    members = live.groupBy("column", "group").agg(F.max(central).alias("_m"), F.first("weight").alias("weight"))
     leaders = live.groupBy("column").agg(F.max(central).alias("_l"))
     pairs = (members.join(leaders, "column").where(F.col("_l.group") != F.col("group"))
              .groupBy("group", F.col("_l.id").alias("a"), F.col("_m.id").alias("b"))
-             .agg(F.count(F.lit(1)).alias("shared"), F.first("_l.n").alias("n_a"),
+             .agg(F.sum("weight").alias("shared"), F.first("_l.n").alias("n_a"),
                   F.first("_m.n").alias("n_b"))
              .where(_similar_sizes("n_a", "n_b", percent)
                     & _reaches(2 * F.col("shared"), F.col("n_a"), F.col("n_b"), percent)))
@@ -222,6 +224,8 @@ def _pairs_in_block(percent: int):
         column = block.column("column")[0].as_py()
         lists = block.column("columns").combine_chunks()
         names, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        weights = np.zeros(len(names), dtype=np.float32)
+        weights[place] = block.column("weights").combine_chunks().flatten().to_numpy()
         matrix = np.zeros((len(block), len(names)), dtype=np.float32)
         matrix[np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy()), place] = 1
         group, n = first["group"], first["n"]
@@ -233,7 +237,7 @@ def _pairs_in_block(percent: int):
         earlier, found = names < column, []
         for at in range(0, len(left), 256):
             rows = left[at:at + 256]
-            shared = matrix[rows] @ matrix[right].T
+            shared = (matrix[rows] * weights) @ matrix[right].T
             larger = np.maximum(n[rows][:, None], n[right][None])
             both = n[rows][:, None] + n[right][None]
             possible = (100 + percent) * (shared + (larger * percent + 99) // 100 - 1) >= percent * both
@@ -254,10 +258,10 @@ def _crowded_pairs(crowded: DataFrame, percent: int) -> DataFrame:
     """
     parts = F.ceil(F.col("width") / PART_ROWS)
     lists = crowded.groupBy("id").agg(F.first("n").alias("n"), F.first("group").alias("group"),
-                                      F.collect_list("column").alias("columns"),
-                                      F.collect_list(F.struct("column", "width")).alias("_each"))
-    rows = (lists.select("id", "n", "group", "columns", F.explode("_each").alias("_e"))
-            .select("id", "n", "group", "columns", "_e.*")
+                                      F.collect_list(F.struct("column", "width", "weight")).alias("_each"))
+    rows = (lists.select("id", "n", "group", F.col("_each.column").alias("columns"),
+                         F.col("_each.weight").alias("weights"), F.explode("_each").alias("_e"))
+            .select("id", "n", "group", "columns", "weights", "_e.column", "_e.width")
             .withColumn("part", F.pmod(F.xxhash64("id"), parts))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .withColumn("part_1", F.least("part", "_other")).withColumn("part_2", F.greatest("part", "_other")))
@@ -275,13 +279,13 @@ def _pairs_between_groups(live: DataFrame, percent: int) -> DataFrame:
     mixed = live.groupBy("column").agg(F.min("group").alias("_1"), F.max("group").alias("_2"))
     rows = live.join(mixed.where("_1 != _2").select("column"), "column", "left_semi")
     few = rows.where(F.col("width") <= CROWDED)
-    a = few.select("column", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "group", "crowded")])
+    a = few.select("column", "weight", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "group", "crowded")])
     b = few.select("column", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "group", "crowded")])
     sparse = (a.join(b, "column")
               .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
                      & _similar_sizes("n_a", "n_b", percent))
               .groupBy("id_a", "id_b").agg(
-                  (F.count(F.lit(1)) + F.first(F.least("crowded_a", "crowded_b"))).alias("shared"),
+                  (F.sum("weight") + F.first(F.least("crowded_a", "crowded_b"))).alias("shared"),
                   F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
               .where(_reaches(F.col("shared"), F.col("n_a"), F.col("n_b"), percent))
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
@@ -315,12 +319,18 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                    F.min("id").alias("id"), F.first("n").alias("n"),
                    F.min_by("columns", "id").alias("columns")).checkpoint())
     entries = classes.select("id", F.explode("columns").alias("column"))
-    common = entries.groupBy("column").agg(F.count(F.lit(1)).alias("width")).where("width > 1")
-    live = entries.join(common, "column").checkpoint()
-    about = live.groupBy("id").agg(F.sum("width").alias("centrality"),
-                                   F.count_if(F.col("width") > CROWDED).alias("crowded"))
+    # Columns with the same documents get the same name, made of the ids' hashes.
+    common = entries.groupBy("column").agg(
+        F.count(F.lit(1)).alias("width"), F.bit_xor(F.xxhash64("id")).alias("_1"),
+        F.bit_xor(F.xxhash64(F.lit("other"), "id")).alias("_2")).where("width > 1").select(
+        "column", "width", F.xxhash64("width", "_1", "_2").alias("_name"))
+    live = (entries.join(common, "column").groupBy("id", F.col("_name").alias("column"), "width")
+            .agg(F.count(F.lit(1)).alias("weight")).checkpoint())
+    about = live.groupBy("id").agg(
+        F.sum(F.col("width") * F.col("weight")).alias("centrality"),
+        F.sum(F.when(F.col("width") > CROWDED, F.col("weight")).otherwise(0)).alias("crowded"))
     live = (live.join(about.join(classes.select("id", "n"), "id"), "id")
-            .select("column", "width", "id", "n", "centrality", "crowded", F.col("id").alias("group")))
+            .select("column", "width", "weight", "id", "n", "centrality", "crowded", F.col("id").alias("group")))
 
     links = _verified(_leader_pairs(live, percent), texts, percent).checkpoint()
     live = _grouped(live, links)
