@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from venuelens.operators import graph
 from venuelens.plans import users
@@ -103,3 +104,20 @@ def test_label_propagation_matches_union_find(spark, seed):
     got = {r.id: r.component for r in
            graph.connected_components_by_labels(vertices, edges).collect()}
     assert got == _components(ids, links)
+
+
+def test_links_of_a_hub_are_spread(spark):
+    """A star's links are joined in parts, so no task holds all links of its centre."""
+    links = spark.createDataFrame([("a", f"v{i}") for i in range(2000)], "src string, dst string")
+    smallest = spark.createDataFrame([("a", "a")], "src string, _m string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = graph._with_smallest(links, smallest)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+    labels = graph.connected_components(links.select(F.col("dst").alias("id")), links)
+    assert {r["component"] for r in labels.collect()} == {"a"}

@@ -60,7 +60,7 @@ def test_place_totals_read_only_needed_columns(spark, data_dirs):
 
 @pytest.mark.parametrize("name", ["top_rated_restaurants", "top_users",
                                   "top_users_by_compliments"])
-def test_top_k_of_repeated_rows_limits_before_moving(spark, data_dirs, name):
-    plan = plan_text(catalog.queries()[name](spark, data_dirs["sf0.001"]))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "hashpartitioning" not in plan
+def test_top_k_of_repeated_rows_has_one_plan_for_every_k(spark, data_dirs, name):
+    for k in (10, 5000):
+        plan = plan_text(catalog.queries()[name](spark, data_dirs["sf0.001"], k=k))
+        assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan

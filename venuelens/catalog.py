@@ -31,6 +31,8 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "category_counts_by_city": business.category_counts_by_city,
         "top_categories_per_state": business.top_categories_per_state,
         "chain_branches": business.chain_branches,
+        "chain_city_presence": business.chain_city_presence,
+        "city_name_variants": business.city_name_variants,
         "stars_distribution_by_city": business.stars_distribution_by_city,
         "average_stars_by_category": business.average_stars_by_category,
         "business_density_grid": business.business_density_grid,
@@ -47,6 +49,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "checkins_by_hour": checkins.checkins_by_hour,
         "checkins_by_year_month": checkins.checkins_by_year_month,
         "checkins_by_weekday_hour": checkins.checkins_by_weekday_hour,
+        "checkin_visits_by_local_hour": checkins.checkin_visits_by_local_hour,
         "checkins_per_business_year": checkins.checkins_per_business_year,
         "business_checkin_span": checkins.business_checkin_span,
         "checkins_by_state": checkins.checkins_by_state,
@@ -62,6 +65,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "top_restaurant_tips": tips.top_restaurant_tips,
         "named_business_tips": tips.named_business_tips,
         "tip_term_frequencies": tips.tip_term_frequencies,
+        "named_business_term_frequencies": tips.named_business_term_frequencies,
         "tip_terms_per_business": tips.tip_terms_per_business,
         "tip_terms_by_city": tips.tip_terms_by_city,
         "tips_per_business_year": tips.tips_per_business_year,

@@ -10,6 +10,9 @@ null; a text with no words left becomes the empty string.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +61,22 @@ def clean_text(text: Column, stop_words=STOP_WORDS) -> Column:
 def words(clean: Column) -> Column:
     """The words of cleaned text: non-empty pieces between single spaces."""
     return F.filter(F.split(clean, " "), lambda w: w != "")
+
+
+def _plain_letters() -> tuple[str, str]:
+    """Letters that decompose into one letter and accents (U+0300 to U+036F), and those letters."""
+    accented, plain = [], []
+    for code in range(0xC0, sys.maxunicode + 1):
+        parts = unicodedata.decomposition(chr(code))
+        if parts and not parts.startswith("<"):
+            left = [c for c in unicodedata.normalize("NFD", chr(code)) if not 0x300 <= ord(c) <= 0x36F]
+            if len(left) == 1:
+                accented.append(chr(code))
+                plain.append(left[0])
+    return "".join(accented), "".join(plain)
+
+
+def fold_letters(text: Column) -> Column:
+    """``text`` in lower case and without accents, for comparing names."""
+    bare = F.regexp_replace(F.lower(text), r"[\x{300}-\x{36F}]", "")
+    return F.translate(bare, *_plain_letters())

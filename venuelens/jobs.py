@@ -17,9 +17,11 @@ printed instead.  Examples::
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import os
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +60,8 @@ def _text_one_file(spark, df, out, params):
 
 def _text_named(spark, df, out, params):
     name = params.get("name", "Copper Kettle")
-    sinks.write_text(df, os.path.join(out, name), mode="overwrite", single_file=True)
+    # One folder per name: a slash in it must not start another.
+    sinks.write_text(df, os.path.join(out, quote(name, safe=" &',!()")), mode="overwrite", single_file=True)
 
 
 def _upsert(keys):
@@ -78,6 +81,10 @@ def _merge_tips(spark, df, out, params):
     print(json.dumps({"table": out, "rows_added": added}))
 
 
+def _geojson(spark, df, out, params):
+    sinks.write_geojson(df, out, by=("state",), mode="overwrite")
+
+
 def _parquet(spark, df, out, params):
     df.write.mode("overwrite").parquet(out)
 
@@ -88,6 +95,7 @@ OUTPUTS: dict[str, Writer] = {
     "catering_businesses": _json,
     "top_reviewed_per_city": _json,
     "geojson_features": _json,
+    "geojson_collection": _geojson,
     "top_rated_restaurants": _csv_new,
     "most_reviewed_per_city": _csv_one_file,
     "popular_categories": _csv_header_one_file,
@@ -104,11 +112,10 @@ OUTPUTS: dict[str, Writer] = {
 }
 
 
-def _value(text: str):
-    try:
-        return json.loads(text)
-    except ValueError:
-        return text
+def _value(query, name: str, text: str):
+    """``text`` as the query's parameter declares it; names stay text even if they read as numbers."""
+    declared = str(inspect.signature(query).parameters[name].annotation)
+    return text if declared.startswith("str") else json.loads(text)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -125,8 +132,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.input_format:
         spark.conf.set(INPUT_FORMAT_SETTING, args.input_format)
     params = dict(p.split("=", 1) for p in args.param)
-    kwargs = {k: _value(v) for k, v in params.items()}
-    result = catalog.queries()[args.query](spark, args.data, **kwargs)
+    query = catalog.queries()[args.query]
+    kwargs = {k: _value(query, k, v) for k, v in params.items()}
+    result = query(spark, args.data, **kwargs)
     if args.out:
         OUTPUTS.get(args.query, _parquet)(spark, result, args.out, {**params, "data": args.data})
     else:

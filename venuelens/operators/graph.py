@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from venuelens.session import checkpoint_root
 
 
+HUB_PARTS = 64  # at most so many tasks share the links of one vertex
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of every (src, dst) link, without self-loops or repeats."""
     forward = edges.select("src", "dst")
@@ -29,11 +32,24 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _with_smallest(links: DataFrame, smallest: DataFrame) -> DataFrame:
+    """``links`` with the ``_m`` of their ``src``.
+
+    A contracted component hangs on one vertex.  So links are joined by ``src`` and
+    a part of it, and each ``_m`` is copied to those parts that its vertex has.
+    """
+    parts = links.withColumn("_part", F.pmod(F.xxhash64("dst"), F.lit(HUB_PARTS)))
+    copies = parts.select("src", "_part").distinct().groupBy("src").agg(
+        F.collect_set("_part").alias("_parts"))
+    minima = smallest.join(copies, on="src").select("src", "_m", F.explode("_parts").alias("_part"))
+    return parts.join(minima, on=["src", "_part"]).drop("_part")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     smallest = links.groupBy("src").agg(F.min("dst").alias("_m")).select(
         "src", F.least("src", "_m").alias("_m"))
-    moved = links.join(smallest, on="src").where(F.col("dst") > F.col("src"))
+    moved = _with_smallest(links, smallest).where(F.col("dst") > F.col("src"))
     return _both_ways(moved.select(F.col("dst").alias("a"), F.col("_m").alias("b")))
 
 
@@ -41,7 +57,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     lower = links.where(F.col("dst") < F.col("src"))
     smallest = lower.groupBy("src").agg(F.min("dst").alias("_m"))
-    moved = lower.join(smallest, on="src").select(F.col("dst").alias("a"), F.col("_m").alias("b"))
+    moved = _with_smallest(lower, smallest).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
     own = smallest.select(F.col("src").alias("a"), F.col("_m").alias("b"))
     return _both_ways(moved.unionByName(own))
 
@@ -127,13 +143,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     nodes = vertices.select("id").distinct()
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    # Links are laid out by source once; each round's values arrive grouped
-    # by vertex, so a sort-merge join can reuse this layout instead of moving
-    # the links again (small value sets are simply broadcast).
-    partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighted = (links.join(degree, on="src")
-                .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
-                .repartition(partitions, "src").checkpoint())
+    # Links are laid out by source once, and each round's join reuses that layout
+    # instead of moving the links again.  A checkpoint only remembers its layout
+    # when it is written without adaptive execution.
+    conf = vertices.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        weighted = (links.join(degree, on="src")
+                    .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
+                    .repartition(partitions, "src").checkpoint())
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
     def step(values: DataFrame) -> DataFrame:
         sources = weighted.join(values.withColumnRenamed("id", "src"), on="src", how="left")

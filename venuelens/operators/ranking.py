@@ -101,15 +101,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
 def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
     """The first k distinct rows of an ordering, for tables that repeat rows.
 
-    ``order`` must end with a unique key, so copies of a row tie and all
-    other rows differ.  A dense rank up to k keeps every copy of the k
-    leading rows; Spark applies that limit inside each partition before a
-    single small exchange, so the table is never shuffled whole.  The few
-    surviving rows are then made distinct and ordered.
+    Copies are dropped before and after one shuffle, then each partition keeps
+    its first k rows; the plan is the same for every k.
     """
-    ranked = df.withColumn("_dense", F.dense_rank().over(Window.orderBy(*order)))
-    leaders = ranked.where(F.col("_dense") <= k).drop("_dense").distinct()
-    return leaders.orderBy(*order).limit(k)
+    return top_k(df.distinct(), order, k)
 
 
 def top_k_with_remainder(df: DataFrame, key: str, measure: str, label: str,

@@ -8,12 +8,14 @@ report, which describes the delivery as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuelens.functions.categories import (UMBRELLA_NAMES, contains_any, has_any_category,
                                             nonempty_pieces, pieces)
+from venuelens.functions.json import object_entries
+from venuelens.functions.text import WHITESPACE_CLASS, fold_letters
 from venuelens.operators.dedup import distinct_businesses
 from venuelens.operators.ranking import (rank_in_group, rows_at_group_max, top_k_distinct,
                                          top_n_per_group)
@@ -62,11 +64,15 @@ def restaurants(business: DataFrame) -> DataFrame:
 
 def top_rated(business: DataFrame, min_reviews: int = 100, k: int = 10) -> DataFrame:
     """The k best-rated restaurants with at least ``min_reviews`` reviews."""
+    return top_rated_rows(business, min_reviews, k).select("name", "categories", "review_count", "stars")
+
+
+def top_rated_rows(business: DataFrame, min_reviews: int = 100, k: int = 10) -> DataFrame:
+    """The same with their ids."""
     candidates = restaurants(business).where(F.col("review_count") >= min_reviews).select(
         "business_id", "name", "categories", "review_count", "stars")
-    best = top_k_distinct(candidates, [F.col("stars").desc(), F.col("review_count").desc(),
+    return top_k_distinct(candidates, [F.col("stars").desc(), F.col("review_count").desc(),
                                        F.col("business_id").asc()], k)
-    return best.select("name", "categories", "review_count", "stars")
 
 
 def top_rated_restaurants(spark: SparkSession, data_dir: str, min_reviews: int = 100,
@@ -120,10 +126,11 @@ def category_popularity(business: DataFrame) -> DataFrame:
         F.col("count").desc(), "name")
 
 
-def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_categories(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """How often each category name occurs among catering businesses, umbrella names left out,
-    largest first."""
-    return category_popularity(_business(spark, data_dir))
+    largest first; only the first ``k`` if that is given."""
+    counts = category_popularity(_business(spark, data_dir))
+    return counts if k is None else counts.limit(k)
 
 
 def business_categories(business: DataFrame, *extra: str) -> DataFrame:
@@ -183,6 +190,47 @@ def chain_branches(spark: SparkSession, data_dir: str, min_branches: int = 5) ->
         F.col("branches").desc(), F.col("name"))
 
 
+def chain_presence(business: DataFrame, min_branches: int = 5) -> DataFrame:
+    """Branches and mean rating of each chain in each of its places; null places count."""
+    places = distinct_businesses(business, "name", "city", "state", "stars").where(
+        F.col("name").isNotNull()).groupBy("name", "city", "state").agg(
+        F.count(F.lit(1)).alias("branches"), F.avg("stars").alias("avg_stars"))
+    chains = places.groupBy("name").agg(F.sum("branches").alias("_all")).where(
+        F.col("_all") >= min_branches).select("name")
+    return places.join(chains, on="name", how="left_semi")
+
+
+def chain_city_presence(spark: SparkSession, data_dir: str, min_branches: int = 5) -> DataFrame:
+    """The cities each chain is present in, for expansion maps."""
+    return chain_presence(_business(spark, data_dir), min_branches)
+
+
+def city_variants(business: DataFrame) -> DataFrame:
+    """Every city and state as written, with the canonical spelling.
+
+    Spellings that differ in case, accents or spaces only are variants of one
+    city; the one that most businesses use is canonical, ties going to the
+    smallest.  The windows run over one row per spelling, not per business.
+    """
+    spaces = f"[{WHITESPACE_CLASS}]+"
+    tidy = F.trim(F.regexp_replace("city", spaces, " "))
+    written = (distinct_businesses(business, "city", "state").groupBy("city", "state")
+               .agg(F.count(F.lit(1)).alias("businesses"))
+               .withColumn("_tidy", F.when(tidy != "", tidy))
+               .withColumn("canonical_state", F.upper("state"))
+               .withColumn("_key", fold_letters(F.col("_tidy"))))
+    spelling = Window.partitionBy("canonical_state", "_key", "_tidy")
+    variants = Window.partitionBy("canonical_state", "_key")
+    best = F.min(F.struct(-F.col("_uses"), F.col("_tidy"))).over(variants)["_tidy"]
+    return written.withColumn("_uses", F.sum("businesses").over(spelling)).select(
+        "city", "state", best.alias("canonical_city"), "canonical_state", "businesses")
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a city mapped to one name per state, so rankings stop splitting cities."""
+    return city_variants(_business(spark, data_dir))
+
+
 def stars_distribution_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses per star rating in each city and state."""
     b = distinct_businesses(_business(spark, data_dir), "city", "state", "stars")
@@ -246,28 +294,32 @@ def business_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(df: DataFrame) -> DataFrame:
     """Per column: row count, nulls, empty strings (text only) and distinct values.
 
-    All statistics come from one aggregation pass; the single result row is
-    then unfolded into one row per column.
+    Rows are turned into narrow (column, value) pairs, which are counted before
+    they are shuffled, so a value that most rows share costs no more than others.
     """
-    stats = [F.count(F.lit(1)).alias("_total")]
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        stats.append(F.count_if(c.isNull()).alias(f"{field.name}__nulls"))
-        if isinstance(field.dataType, T.StringType):
-            stats.append(F.count_if(c == "").alias(f"{field.name}__empties"))
-        stats.append(F.count_distinct(c).alias(f"{field.name}__distinct"))
-    one_row = df.agg(*stats)
-    per_column = []
-    for field in df.schema.fields:
-        empties = (F.col(f"{field.name}__empties") if isinstance(field.dataType, T.StringType)
-                   else F.lit(None).cast("long"))
-        per_column.append(F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col("_total").alias("total_rows"),
-            F.col(f"{field.name}__nulls").alias("nulls"),
-            empties.alias("empties"),
-            F.col(f"{field.name}__distinct").alias("distinct_values")))
-    return one_row.select(F.inline(F.array(*per_column)))
+    fields = df.schema.fields
+    texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+
+    def as_text(field) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # 0.0 and -0.0 are one value
+        return value.cast("string")
+
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in fields])
+    counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("total_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empties"), F.count("value").alias("distinct_values"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f.name) for f in fields])).alias("column_name"))
+
+    def number(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    return names.join(found, on="column_name", how="left").select(
+        "column_name", number("total_rows").alias("total_rows"), number("nulls").alias("nulls"),
+        F.when(F.col("column_name").isin(texts), number("empties")).alias("empties"),
+        number("distinct_values").alias("distinct_values"))
 
 
 def business_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,15 +329,14 @@ def business_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- attributes and opening hours -----------------------------------------------------
 
-_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
 
 
 def attribute_rows(business: DataFrame) -> DataFrame:
     """One row per top-level key of each business's attributes object."""
     parsed = distinct_businesses(business, "attributes").select(
-        "business_id", F.from_json("attributes", _TEXT_MAP).alias("_attrs"))
-    return parsed.select("business_id", F.explode("_attrs").alias("attribute", "value"))
+        "business_id", F.inline(object_entries(F.col("attributes"))))
+    return parsed.toDF("business_id", "attribute", "value")
 
 
 def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,9 +346,8 @@ def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hours_rows(business: DataFrame, *extra: str) -> DataFrame:
     """One row per weekday key of each business's opening hours, as minutes."""
-    parsed = business.select("business_id", *extra,
-                             F.from_json("hours", _TEXT_MAP).alias("_hours"))
-    days = parsed.select("business_id", *extra, F.explode("_hours").alias("day", "_range"))
+    days = business.select("business_id", *extra, F.inline(object_entries(F.col("hours")))).toDF(
+        "business_id", *extra, "day", "_range")
 
     def minute(hour_group: int, minute_group: int):
         h = F.regexp_extract("_range", _HOURS_PATTERN, hour_group)

@@ -11,7 +11,7 @@ Two habits keep these plans cheap at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.checkins import (FULL_VISIT_PATTERN, VISIT_FORMAT, checkin_count,
@@ -66,6 +66,41 @@ def checkin_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_records(*_tables(spark, data_dir))
 
 
+# The time zone of each state that deliveries cover.
+STATE_ZONES = {
+    "CA": "America/Los_Angeles", "NV": "America/Los_Angeles", "WA": "America/Los_Angeles",
+    "AZ": "America/Phoenix", "AB": "America/Edmonton", "IL": "America/Chicago", "WI": "America/Chicago",
+    "NC": "America/New_York", "OH": "America/New_York", "PA": "America/New_York", "SC": "America/New_York",
+    "ON": "America/Toronto", "QC": "America/Toronto",
+}
+
+
+def visits_by_local_hour(checkin: DataFrame, business: DataFrame) -> DataFrame:
+    """Visits per state and hour of its own time zone; the hour is null for other states.
+
+    Visits are counted per business and UTC hour before they meet the business table.
+    """
+    records = unpack_visits(checkin).select("business_id", F.concat_ws(" ", "date", "time").alias("_at"))
+    real = records.where(F.col("_at").rlike(FULL_VISIT_PATTERN)
+                         & F.try_to_timestamp("_at", F.lit(VISIT_FORMAT)).isNotNull())
+    hourly = (real.groupBy("business_id", F.substring("_at", 1, 13).alias("_hour"))
+              .agg(F.count(F.lit(1)).alias("visits")))
+    places = distinct_businesses(business, "state").select("business_id", F.upper("state").alias("state"))
+    zone = F.create_map(*[F.lit(x) for pair in STATE_ZONES.items() for x in pair])[F.col("state")]
+    # Texts without a zone are read and shown in the session's zone, so this moves UTC to local time.
+    utc = F.to_timestamp_ntz(F.concat("_hour", F.lit(":00:00")), F.lit(VISIT_FORMAT))
+    local = F.convert_timezone(F.lit("UTC"), zone, utc)
+    counts = (hourly.join(places, on="business_id").groupBy("state", F.hour(local).alias("hour"))
+              .agg(F.sum("visits").alias("visits")))
+    total = F.sum("visits").over(Window.partitionBy("state"))  # at most 25 rows per state
+    return counts.withColumn("share", F.col("visits") / total)
+
+
+def checkin_visits_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per state and local hour, as counts and shares, to compare evenings across regions."""
+    return visits_by_local_hour(*_tables(spark, data_dir))
+
+
 # --- profiles by time ----------------------------------------------------------------
 
 def _count_by(records: DataFrame, *units: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.checkins import FULL_VISIT_PATTERN, whole_number
 from venuelens.functions.text import clean_text, words
 from venuelens.operators.dedup import distinct_businesses, distinct_users
-from venuelens.plans.business import top_rated
+from venuelens.plans.business import top_rated, top_rated_rows
 from venuelens.sources.schemas import TIP
 from venuelens.sources.tables import load
 
@@ -59,9 +59,14 @@ def tips_of_names(tip: DataFrame, business: DataFrame, names: DataFrame) -> Data
     return tips_about(tip, chosen)
 
 
-def top_restaurant_tips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Cleaned tips about businesses sharing a name with a top-rated restaurant."""
+def top_restaurant_tips(spark: SparkSession, data_dir: str, k: int = 10, on: str = "name") -> DataFrame:
+    """Cleaned tips about businesses sharing a name with a top-rated restaurant.
+
+    With ``on="business_id"``, only about those restaurants themselves.
+    """
     tip, business = _tables(spark, data_dir)
+    if on == "business_id":
+        return tips_about(tip, F.broadcast(top_rated_rows(business, k=k)))
     # At most k names: a broadcast whose size is bounded by k.
     names = F.broadcast(top_rated(business, k=k).select("name"))
     return tips_of_names(tip, business, names)
@@ -87,6 +92,12 @@ def tip_term_frequencies(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
         F.col("count").desc(), "term")
 
 
+def named_business_term_frequencies(spark: SparkSession, data_dir: str,
+                                    name: str = "Copper Kettle") -> DataFrame:
+    """Word counts over the cleaned tips of the businesses bearing ``name``, for its word cloud."""
+    return term_counts(named_business_tips(spark, data_dir, name)).orderBy(F.col("count").desc(), "term")
+
+
 def tip_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in the cleaned tips of each business."""
     return term_counts(clean_tips(spark, data_dir), "clean_text", "business_id")

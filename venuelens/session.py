@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs write checkpoints each round; those no longer used are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -38,11 +39,9 @@ def get_spark(app_name: str = "venuelens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The folder comes from the session setting ``spark.checkpoint.dir``.  Only
-    when that is unset and Spark runs in local mode is a fresh scratch folder
-    created (and registered as the checkpoint folder); on a cluster an unset
-    folder is an error, because a machine-local folder would not survive the
-    loss of an executor.
+    The folder comes from the session setting ``spark.checkpoint.dir``.  When that
+    is unset, a folder below the warehouse, which all executors share as well, is
+    registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,9 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return os.path.dirname(current.rstrip("/"))
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="venuelens-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_venuelens_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

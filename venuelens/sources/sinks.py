@@ -66,7 +66,9 @@ def preview(df: DataFrame, n: int = 20):
 def _read_existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

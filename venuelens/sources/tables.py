@@ -21,25 +21,6 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 INPUT_FORMAT_SETTING = "venuelens.input.format"
 
-# Tables whose rows carry heavy per-row work (text cleaning, visit unpacking,
-# friend lists, JSON parsing); see ``spread``.
-ROW_HEAVY_TABLES = frozenset({"checkin", "reviewer", "tip", "tip_feed"})
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input arrives in too few partitions.
-
-    A table stored as a few large unsplittable files (one Parquet row group,
-    a single JSON file) is scanned by a few tasks, and every per-row step
-    after the scan would stay in those tasks.  Such input is redistributed
-    evenly over the default parallelism; input that already has enough
-    partitions, as any large delivery does, is left untouched.
-    """
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
 
 def load(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None,
          partitions: int | None = None) -> DataFrame:
@@ -48,14 +29,11 @@ def load(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None,
     The format is ``fmt`` or else the session setting ``venuelens.input.format``
     (``parquet`` by default).  ``json`` reads JSON lines with the declared
     schema (absent fields become null); ``raw_json`` reads the lines as text
-    and picks the declared fields from each one.  Row-heavy tables are spread
-    over the cluster when they arrive in too few partitions; ``partitions``
-    instead redistributes any table evenly over exactly that many.
+    and picks the declared fields from each one.  ``partitions`` redistributes
+    the rows evenly over that many, for tables stored as a few unsplittable files.
     """
     df = _read(spark, data_dir, name, fmt or spark.conf.get(INPUT_FORMAT_SETTING, "parquet"))
-    if partitions:
-        return df.repartition(partitions)
-    return spread(df) if name in ROW_HEAVY_TABLES else df
+    return df.repartition(partitions) if partitions else df
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, fmt: str) -> DataFrame:
