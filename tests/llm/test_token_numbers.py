@@ -6,9 +6,11 @@ import os
 import random
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer, models
 
-from venuelens.llm.token_counts import SPACE, TokenCounter, VOCABULARY_FILE, Vocabulary, count_tokens, read_vocabulary
+from venuelens.llm.token_counts import (SPACE, TokenCounter, VOCABULARY_FILE, Vocabulary, count_tokens,
+                                        read_tokenizer, read_vocabulary)
 
 ODD = ["", " ", "  ", "a", " a", "a ", "a\n\nb", "\n", "   a   b", "É été \U0001f600!", "aaaa" * 500, "a b " * 3000, SPACE, "x\ty"]
 
@@ -44,13 +46,36 @@ def test_counts_equal_the_tokenizer(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
-def test_public_vocabulary():
-    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    tokenizer, counter = reference(vocabulary), TokenCounter(Vocabulary(vocabulary.scores, False))
+def test_many_pieces():
+    """The pieces of a public model, with scores that are taken to add up."""
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    pieces = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    vocabulary = Vocabulary({model.id_to_piece(i): model.get_score(i) for i in pieces}, False)
+    tokenizer, counter = reference(vocabulary), TokenCounter(vocabulary)
     for text in texts("the tion in  er.,\nABé"):
         assert counter.count(text) == wanted(tokenizer, text), repr(text[:80])
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_models_count_as_they_encode(spark, scratch, kind):
+    rows = texts("the tion in  er.,\nABé漢") + ["information in the formation", "<s> </s>", "a\0b"]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts("the tion in er", 5)[len(ODD):]), model_prefix=f"{scratch}/{kind}", model_type=kind,
+        vocab_size=330, byte_fallback=True, normalization_rule_name="identity", remove_extra_whitespaces=False,
+        hard_vocab_limit=False, minloglevel=2)
+    paths = [f"{scratch}/{kind}.model"]
+    if kind == "bpe":
+        with pytest.raises(ValueError, match="unigram"):
+            read_vocabulary(paths[0])
+        if "TOKENIZER_DIR" in os.environ:
+            paths.append(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for path in paths:
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        found = {r["doc_id"]: r["n_tokens"] for r in count_tokens(table, read_tokenizer(path)).collect()}
+        assert found == {i: len(model.encode(text)) for i, text in enumerate(rows)}
+
+
 def test_no_rows_and_no_pieces(spark):
     table = spark.createDataFrame([(1, "ab c")], "doc_id long, text string")
     assert [r["n_tokens"] for r in count_tokens(table, Vocabulary({}, False)).collect()] == [5]

@@ -1,9 +1,13 @@
-"""Count the tokens of texts under a unigram vocabulary, without building tokens.
+"""Count the tokens of texts as a sentencepiece model cuts them.
 
-A text is cut into the vocabulary pieces whose scores have the largest sum.  An
-Aho-Corasick automaton lists the pieces that end at each character, and dynamic
-programming carries only the best score and its number of pieces.  Ties go to
-the cut whose last piece starts first, as in the tokenizer library.
+The model's type says what its scores mean.  In a BPE model they rank merges, and
+the library applies them to each text.  In a unigram model they add up, and texts
+are counted here without building tokens.
+
+A unigram model cuts a text into the pieces whose scores have the largest sum.
+An Aho-Corasick automaton lists the pieces that end at each character, and
+dynamic programming carries only the best score and its number of pieces.  Ties
+go to the cut whose last piece starts first, as in the tokenizer library.
 
 Pieces hold no space after their first letter, so each word with its spaces is
 cut by itself, and a word met before is looked up.
@@ -21,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -37,9 +42,22 @@ class Vocabulary:
     byte_fallback: bool
 
 
+@dataclass
+class MergeRules:
+    """A BPE model in sentencepiece's own form."""
+
+    model: bytes
+
+
+def _model_type(model: sentencepiece.SentencePieceProcessor) -> int:
+    return ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+
+
 def read_vocabulary(path: str) -> Vocabulary:
-    """The pieces of a sentencepiece model that keeps texts as they are but for spaces."""
+    """The pieces of a unigram model that keeps texts as they are but for spaces."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if _model_type(model) != TrainerSpec.UNIGRAM:
+        raise ValueError(f"{path} is no unigram model: its scores don't add up")
     if model.normalize("Ａ  b ") != f"{SPACE}Ａ{SPACE}{SPACE}b{SPACE}":
         raise ValueError(f"{path} changes texts before cutting them")
     ids = range(model.get_piece_size())
@@ -50,6 +68,25 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(scores, any(model.is_byte(i) for i in ids))
 
 
+def read_tokenizer(path: str) -> Vocabulary | MergeRules:
+    """What ``count_tokens`` needs of a BPE or unigram model."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if _model_type(model) == TrainerSpec.BPE:
+        return MergeRules(model.serialized_model_proto())
+    return read_vocabulary(path)
+
+
+class MergeCounter:
+    """Number of tokens by the merges of a BPE model."""
+
+    def __init__(self, rules: MergeRules) -> None:
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=rules.model)
+
+    def count(self, text: str | None) -> int:
+        """Tokens of a whole text; a null or empty text has none."""
+        return len(self.model.encode(text)) if text else 0
+
+
 class TokenCounter(dict):
     """Word to number of tokens; ``count`` adds them up for a text.
 
@@ -126,12 +163,13 @@ class TokenCounter(dict):
         return total
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary | MergeRules) -> DataFrame:
     """(doc_id, n_tokens) for every row of ``documents``; other columns are ignored."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(shared.value)
+        rules = shared.value
+        counter = MergeCounter(rules) if isinstance(rules, MergeRules) else TokenCounter(rules)
         for batch in batches:
             counts = [counter.count(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())],
@@ -144,4 +182,4 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Tokens of every delivered document, by a file of the folder TOKENIZER_DIR unless a path is given."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), read_vocabulary(path))
+    return count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), read_tokenizer(path))
