@@ -76,3 +76,11 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id string, text string")
     assert [tuple(r) for r in find_benchmark_text(documents, items).collect()] == [(1, 2, 0, [], False)]
     assert find_benchmark_text(documents.where("false"), items).collect() == []
+
+
+def test_passages_go_from_documents_without_id(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(None, f"see {passage}"), (None, "nothing of it"), (1, passage), (1, "a clean text")]
+    benchmark = spark.createDataFrame([("q", passage)], "item_id string, text string")
+    kept = without_benchmark_text(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r["text"] for r in kept) == ["a clean text", "nothing of it"]

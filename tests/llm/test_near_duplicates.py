@@ -86,3 +86,11 @@ def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(documents).collect() == []
     assert one_of_each_group(documents).collect() == []
+
+
+def test_one_row_stays_of_repeated_documents(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, "a text of its own"), (1, "a text of its own"), (2, None), (2, None), (5, text), (3, text), (None, text),
+            (5, "another text under a number that is taken"), (None, "no number here"), (None, "no number here")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted({rows[0], rows[2], (3, text), rows[7], rows[8]}, key=repr)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm.joins import without_ids
+from venuelens.llm.joins import document_key, without_keys
 from venuelens.session import checkpoint_root
 
 GRAM = 8
@@ -136,7 +136,8 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
-    return without_ids(documents, find_benchmark_text(documents, benchmark).where("contaminated"))
+    found = find_benchmark_text(documents.select(document_key().alias("doc_id"), "text"), benchmark)
+    return without_keys(documents, found.where("contaminated").select("doc_id"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

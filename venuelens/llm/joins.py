@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_IDS = 1_000_000
@@ -17,7 +17,12 @@ def small_side(ids: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``ids``, with their own columns."""
-    dropped = small_side(ids.select(F.col("doc_id").alias("_dropped")).distinct())
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
+def document_key() -> Column:
+    """A key that rows share only if they repeat a ``doc_id`` and ``text``; it is never null."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``document_key`` is not in the only column of ``keys``, with their own columns."""
+    dropped = small_side(keys.toDF("_dropped").distinct())
+    return documents.join(dropped, document_key() == F.col("_dropped"), "left_anti")

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm.bytetext import distinct, shingle_hashes, text_slices, word_hashes
-from venuelens.llm.joins import without_ids
+from venuelens.llm.joins import document_key, small_side, without_keys
 from venuelens.operators.graph import connected_components
 from venuelens.session import checkpoint_root
 
@@ -346,9 +346,26 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each linked group the smallest ``doc_id`` stays."""
-    found = similar_documents(documents, percent=percent)
-    return without_ids(documents, found.where("component_id != doc_id"))
+    """The documents without near duplicates: of each linked group the smallest ``doc_id`` stays.
+
+    A null ``doc_id`` comes after all others.  Of rows that repeat a ``doc_id``
+    and text, any one stays.
+    """
+    keyed = documents.select(document_key().alias("_key"), "doc_id", "text")
+    found = similar_documents(keyed, id_col="_key", percent=percent).where("component_id != _key")
+    linked = small_side(found.select(F.explode(F.array("_key", "component_id")).alias("_key"), "component_id").distinct())
+    named = keyed.select("_key", "doc_id").join(linked, "_key").checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("_1"), "doc_id", "_key")
+    stays = named.groupBy("component_id").agg(F.min_by("_key", first).alias("_stays"))
+    kept = without_keys(documents, named.join(stays, "component_id").where("_key != _stays").select("_key"))
+
+    repeated = small_side(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    if repeated.isEmpty():
+        return kept
+    kept = kept.withColumn("_key", document_key())
+    return (kept.join(repeated, "_key", "left_anti")
+            .unionByName(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+            .select(*[F.col(c) for c in documents.columns]))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
