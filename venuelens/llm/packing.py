@@ -33,7 +33,7 @@ WINDOW = 2048
 STEP = 32     # tokens
 MOST_PER_WINDOW = 4
 END_ID = 1
-SLICES = 4096  # parts of a group that are numbered side by side
+SLICES = 512  # parts of a group that are numbered side by side
 
 
 def _token_runs(definition, window: int, end_id: int):
