@@ -240,9 +240,10 @@ def compress_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTR
     kept = listed = min(entries - 1, max(1, entries // 4))
     moved = None
     for turn in range(rounds + 1):
-        rows = rows.mapInArrow(_next_round(layout, codebooks, moved, listed, kept), schema).checkpoint()
+        rows = rows.mapInArrow(_next_round(layout, codebooks, moved, listed, kept), schema)
         if turn == rounds:
             break
+        rows = rows.checkpoint()
         listed = kept
         if turn:
             kept = min(kept, max(entries // 8, _needed_entries(rows, layout, listed)))
@@ -252,7 +253,7 @@ def compress_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTR
             means[part, entry] = [total // n for total in totals]
         moved = np.sqrt(np.square(means - codebooks).sum(-1))
         codebooks = means
-    return rows.select("vec_id", "label", F.col("entry").alias("code"), "error"), codebooks
+    return rows.select("vec_id", "label", F.col("entry").alias("code"), "error").checkpoint(), codebooks
 
 
 def restore_vectors(codes: DataFrame, codebooks: np.ndarray) -> DataFrame:
