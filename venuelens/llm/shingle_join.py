@@ -7,7 +7,7 @@ block by block, and only where a product can still reach the similarity bound:
   in one global order (``t`` is the least similarity).  Two documents that are
   similar enough share at least one of these columns.
 * The order puts frequent shingles last, so that a passage that many documents
-  repeat seldom makes a column.
+  repeat seldom makes a column.  Frequencies are counted over the whole corpus.
 * Columns that hold the very same documents are one column with a weight: long
   texts with near copies share hundreds of them.
 * Overlap counts accumulate per pair over the columns, and a pair whose count
@@ -37,16 +37,13 @@ from venuelens.llm.joins import document_key, small_side, without_keys
 from venuelens.operators.graph import connected_components
 from venuelens.session import checkpoint_root
 
-# The most frequent shingles come last in the global order: at most so many, and
-# only those that stand in at least so many documents.  Any order gives the same
-# links; this one keeps columns short.
-FREQUENT_SHINGLES = 500_000
-FREQUENT_FROM = 8
+# Shingles are counted in so many slots, over all documents.  Any order gives the same
+# links; counts only keep columns short, so shingles may share a slot.
+COUNT_BLOCKS, BLOCK_SLOTS = 256, 1 << 15
 COUNTED_AT_ONCE = 4_000_000
 MARK_SLOTS = 1 << 20
 CROWDED = 40        # columns of more documents are multiplied in blocks
 PART_ROWS = 1024
-_LAST = np.uint64(1 << 63)
 
 
 def _document_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -57,30 +54,33 @@ def _document_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield start + i, distinct(hashes[places[i]:places[i + 1]])
 
 
-_FACTS = "id long, n_shingles long, digest binary, shingle long, documents long"
+_FACTS = "id long, n_shingles long, digest binary, block int, slots binary"
 
 
 def _digest(members: np.ndarray) -> bytes:
     return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
 
 
-def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two kinds of rows: every text with the size and digest of its shingle set,
-    and shingles that recur among some millions of neighbours, with their counts.
+def _slots(members: np.ndarray) -> np.ndarray:
+    return (members % np.uint64(COUNT_BLOCKS * BLOCK_SLOTS)).astype(np.int32)
+
 
-    A shingle that is frequent in the whole corpus is frequent in at least one
-    such part, so none is missed.
+def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows: every text with the size and digest of its shingle set, and
+    the slots that shingles fall into, by block and two bytes each.
     """
     held, size = [], 0
-    names = ["id", "n_shingles", "digest", "shingle", "documents"]
+    names = ["id", "n_shingles", "digest", "block", "slots"]
 
     def counted() -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(held), return_counts=True)
-        keep = counts >= (FREQUENT_FROM if 2 * size > COUNTED_AT_ONCE else 3)
-        none = pa.nulls(int(keep.sum()), pa.int64())
+        slots = np.sort(_slots(np.concatenate(held)))
+        bounds = np.searchsorted(slots, np.arange(COUNT_BLOCKS + 1) * BLOCK_SLOTS)
+        inside = (slots % BLOCK_SLOTS).astype(np.uint16)
+        some = [i for i in range(COUNT_BLOCKS) if bounds[i] < bounds[i + 1]]
+        none = pa.nulls(len(some), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none, none, pa.nulls(len(none), pa.binary()), pa.array(found[keep].astype(np.int64)),
-             pa.array(counts[keep].astype(np.int64))], names=names)
+            [none, none, pa.nulls(len(some), pa.binary()), pa.array(some, pa.int32()),
+             pa.array([inside[bounds[i]:bounds[i + 1]].tobytes() for i in some], pa.binary())], names=names)
 
     for batch in batches:
         sizes, digests = [], []
@@ -92,21 +92,33 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= COUNTED_AT_ONCE:
                 yield counted()
                 held, size = [], 0
-        none = pa.nulls(len(batch), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             none, none], names=names)
+             pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], names=names)
     if size:
         yield counted()
 
 
-def _most_frequent(facts: DataFrame) -> np.ndarray:
-    """The shingles that stand in most texts, ascending."""
-    frequent = (facts.where(F.col("shingle").isNotNull()).groupBy("shingle")
-                .agg(F.sum("documents").alias("documents"))
-                .where(F.col("documents") >= FREQUENT_FROM)
-                .orderBy(F.desc("documents"), "shingle").limit(FREQUENT_SHINGLES))
-    return np.sort(frequent.toArrow().column("shingle").to_numpy().astype(np.uint64))
+def _block_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How full the slots of each block are, on a logarithmic scale of one byte."""
+    counts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, slots in zip(batch.column("block").to_pylist(), batch.column("slots").to_pylist()):
+            number = np.bincount(np.frombuffer(slots, np.uint16), minlength=BLOCK_SLOTS)
+            counts[block] = counts[block] + number if block in counts else number
+    levels = [np.floor(4 * np.log2(np.maximum(number, 1))).astype(np.uint8).tobytes() for number in counts.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()), pa.array(levels, pa.binary())],
+                                     names=["block", "levels"])
+
+
+def _shingle_levels(facts: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each slot are in the whole corpus, one byte per slot."""
+    found = (facts.where(F.col("block").isNotNull()).select("block", "slots").repartition("block")
+             .mapInArrow(_block_levels, "block int, levels binary").toArrow())
+    levels = np.zeros((COUNT_BLOCKS, BLOCK_SLOTS), dtype=np.uint8)
+    for block, own in zip(found.column("block").to_pylist(), found.column("levels")):
+        levels[block] = np.frombuffer(own.as_buffer(), np.uint8)
+    return levels.ravel()
 
 
 def leading(size, percent: int):
@@ -114,19 +126,16 @@ def leading(size, percent: int):
     return size - (size * percent + 99) // 100 + 1
 
 
-def _leading_columns(frequent, percent: int):
+def _leading_columns(levels, percent: int):
     """Per text: the size and digest of its shingle set, and its leading shingles."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = frequent.value
+        frequency = levels.value
         for batch in batches:
             sizes, digests, columns = [], [], []
             for _, members in _document_sets(batch.column("text")):
                 sizes.append(len(members))
                 digests.append(_digest(members))
-                if len(last):
-                    place = np.minimum(np.searchsorted(last, members), len(last) - 1)
-                    late = last[place] == members
-                    members = np.concatenate([members[~late], members[late] | _LAST])
+                members = members[np.argsort(frequency[_slots(members)], kind="stable")]
                 kept = leading(len(members), percent) if len(members) else 0
                 columns.append(members[:kept].view(np.int64))
             lengths = np.cumsum([0, *map(len, columns)])
@@ -187,12 +196,18 @@ def _reaches(shared, n_a, n_b, percent: int):
 
 
 def _grouped(live: DataFrame, links: DataFrame) -> DataFrame:
-    """The columns with the group that the links found so far put each document in."""
-    groups = connected_components(links.select(F.col("src").alias("id"))
-                                  .union(links.select("dst")), links)
-    return live.drop("group").join(groups, "id", "left").select(
-        *[c for c in live.columns if c != "group"],
-        F.coalesce("component", "id").alias("group")).checkpoint()
+    """The columns with the group of each document: the leader that its links lead up to.
+
+    A document is linked to one leader at most, which may have a leader itself.  Two
+    steps that double the way follow up to four links; documents further down stay in
+    groups of their own, which costs time but loses nothing.
+    """
+    above = links.select(F.col("dst").alias("id"), F.col("src").alias("leader"))
+    for _ in range(2):
+        further = above.select(F.col("id").alias("leader"), F.col("leader").alias("_next"))
+        above = above.join(further, "leader", "left").select("id", F.coalesce("_next", "leader").alias("leader")).checkpoint()
+    return live.drop("group").join(above, "id", "left").select(
+        *[c for c in live.columns if c != "group"], F.coalesce("leader", "id").alias("group")).checkpoint()
 
 
 def _leader_pairs(live: DataFrame, percent: int) -> DataFrame:
@@ -311,9 +326,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
                              ).where(F.col("id").isNotNull())
     facts = texts.mapInArrow(_facts, _FACTS).checkpoint()
-    known = facts.where(F.col("shingle").isNull()).select("id", "n_shingles", "digest")
-    frequent = spark.sparkContext.broadcast(_most_frequent(facts))
-    classes = (texts.mapInArrow(_leading_columns(frequent, percent),
+    known = facts.where(F.col("block").isNull()).select("id", "n_shingles", "digest")
+    levels = spark.sparkContext.broadcast(_shingle_levels(facts))
+    classes = (texts.mapInArrow(_leading_columns(levels, percent),
                                 "id long, n long, digest binary, columns array<long>")
                .where("n > 0").groupBy("digest").agg(
                    F.min("id").alias("id"), F.first("n").alias("n"),
