@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm.bytetext import text_slices
-from venuelens.llm.labelled import fold, sample_rows
+from venuelens.llm.labelled import fold, sample_rows_per_group
 
 TRAINING_ROWS = 6_000
+ROWS_PER_LANGUAGE = 50  # at least, if there are so many
 HOLD_OUT = 3
 UNKNOWN = "und"
 SIGNS = 64
@@ -122,9 +123,12 @@ def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(documents: DataFrame, most: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on the texts of at most ``most`` documents that have a ``lang``."""
+    """Fit on the texts of about ``most`` documents that have a ``lang``, of each language as many.
+
+    Rare languages give ROWS_PER_LANGUAGE documents, or all that they have.
+    """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    rows = (sample_rows(known, "doc_id", most).select("text", "lang")
+    rows = (sample_rows_per_group(known, "doc_id", "lang", most, ROWS_PER_LANGUAGE).select("text", "lang")
             .mapInArrow(_profiled, "lang string, profile binary").toArrow())
     found = np.frombuffer(b"".join(rows.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, SIGNS * SIGNS)
     seen = np.flatnonzero(found.any(0))  # most pairs of signs never occur

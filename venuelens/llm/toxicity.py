@@ -3,8 +3,8 @@
 The measures say how dense a text is in words of a learned lexicon, how near
 those stand to a second-person word, how much is in capitals or punctuation, and
 how often signs stand inside words, as in masked insults.  The lexicon holds
-word beginnings that occur in toxic texts and hardly in others; it is counted on
-the training texts.
+word beginnings, and whole short words, that occur in toxic texts and hardly in
+others; it is counted on the training texts.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from venuelens.session import checkpoint_root
 
 TRAINING_ROWS = 20_000
 HOLD_OUT = 4
-LEXICON_SIZE = 2_000
+WHOLE_WORDS = (2, 3)       # bytes
 BEGINNINGS = (4, 5, 6, 7)  # bytes
+LONGEST = 7
 NEAR_WORDS = 5
 
 # Second-person words in English, German, French and Spanish.
@@ -62,8 +63,16 @@ def _codes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray, letters:
     return np.where(lengths >= letters, code, 0)
 
 
+def _lexicon_codes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each word's possible lexicon entries, one row per kind: its beginnings, or itself if it is short."""
+    whole = [np.where(lengths == n, _codes(folded, starts, lengths, n), 0) for n in WHOLE_WORDS]
+    return np.stack(whole + [_codes(folded, starts, lengths, n) for n in BEGINNINGS])
+
+
 def _code_of(word: str) -> int:
-    return int.from_bytes(bytes([len(word.encode())]) + word.encode())
+    """The code of a word's first LONGEST bytes."""
+    start = word.encode()[:LONGEST]
+    return int.from_bytes(bytes([len(start)]) + start)
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +83,7 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end, data, offsets in text_slices(batch.column("text")):
             folded, starts, stops = _letter_words(data, offsets)
             bounds = np.searchsorted(starts, offsets)
-            codes = np.stack([_codes(folded, starts, stops - starts, n) for n in BEGINNINGS])
+            codes = _lexicon_codes(folded, starts, stops - starts)
             for i in range(end - start):
                 own = np.unique(codes[:, bounds[i]:bounds[i + 1]])
                 found[int(toxic[start + i])].append(own[own > 0])
@@ -84,17 +93,18 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of at most LEXICON_SIZE word beginnings, ascending, with their strength.
+    """Codes of the lexicon's entries, ascending, with their strength.
 
-    ``texts`` has ``text`` and ``label``.  A beginning counts if it is in at least
-    three toxic texts and at least 5 times likelier there than in other texts.
+    ``texts`` has ``text`` and ``label``.  An entry is in at least three toxic texts
+    and at least 5 times likelier there than in other texts, so the number of
+    training texts bounds the lexicon.
     """
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, other = (F.col("toxic") + 0.1) / (sizes.get(1, 0) + 1), (F.col("other") + 0.1) / (sizes.get(0, 0) + 1)
     rows = (texts.select("text", "label").mapInArrow(_beginnings, "code long, toxic long, other long")
             .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
             .where("toxic >= 3").withColumn("strength", F.log(toxic / other)).where(F.col("strength") > np.log(5))
-            .orderBy(F.desc(F.col("toxic") * F.col("strength")), "code").limit(LEXICON_SIZE).collect())
+            .collect())
     rows = sorted((r["code"], r["strength"]) for r in rows)
     return np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float)
 
@@ -102,7 +112,7 @@ def learn_lexicon(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def toxicity_measures(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """One row of MEASURES per text; null and empty texts give zeros."""
     codes, strengths = np.append(lexicon[0], np.iinfo(np.int64).max), np.append(lexicon[1], 0.0)
-    pronouns = {n: np.array([_code_of(w) for w in SECOND_PERSON if len(w) == n]) for n in range(1, 8)}
+    pronouns = {n: np.array([_code_of(w) for w in SECOND_PERSON if len(w) == n]) for n in set(map(len, SECOND_PERSON))}
     parts = [np.zeros((0, len(MEASURES)))]
     for start, end, data, offsets in text_slices(column):
         rows = end - start
@@ -110,14 +120,12 @@ def toxicity_measures(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray])
         lengths = stops - starts
         owner = np.searchsorted(offsets, starts, side="right") - 1
         strength = np.zeros(len(starts))
-        for n in BEGINNINGS:
-            own = _codes(folded, starts, lengths, n)
+        for own in _lexicon_codes(folded, starts, lengths):
             at = np.searchsorted(codes, own)
             strength = np.maximum(strength, np.where(codes[at] == own, strengths[at], 0.0))
         person = np.zeros(len(starts), dtype=bool)
         for n, words in pronouns.items():
-            if len(words):
-                person |= (lengths == n) & np.isin(_codes(folded, starts, lengths, n), words)
+            person |= (lengths == n) & np.isin(_codes(folded, starts, lengths, min(n, LONGEST)), words)
         hits, people = np.flatnonzero(strength > 0), np.flatnonzero(person)
         near = np.zeros(len(hits), dtype=bool)
         if len(people):
@@ -146,10 +154,14 @@ def toxicity_measures(column: pa.Array, lexicon: tuple[np.ndarray, np.ndarray])
 
 
 class ToxicityModel:
-    """A lexicon, boosted trees over its measures, and the curve from tree output to probability."""
+    """A lexicon, boosted trees over its measures, and the curve from tree output to probability.
+
+    Without trees, every text gets the share of toxic ones among the labelled texts.
+    """
 
-    def __init__(self, lexicon, trees, curve) -> None:
-        self.lexicon, self.trees, self.curve = lexicon, trees, curve
+    def __init__(self, lexicon, share: float) -> None:
+        self.lexicon, self.share = lexicon, share
+        self.trees = self.curve = None
 
     def measured(self, texts: DataFrame, kept: list[str]) -> DataFrame:
         """The ``kept`` columns and ``features`` of each row of ``texts``."""
@@ -171,7 +183,7 @@ class ToxicityModel:
         """(doc_id, score) for every row; score is the probability of label 1."""
         rows = self.measured(documents.withColumn("doc_id", F.col("doc_id").cast("long")), ["doc_id"])
         if self.trees is None:
-            return rows.select("doc_id", F.lit(0.0).alias("score"))
+            return rows.select("doc_id", F.lit(self.share).alias("score"))
         rows = self.trees.transform(rows).select(
             "doc_id", vector_to_array("probability")[1].alias("raw"))
         return self.curve.transform(rows).select(
@@ -182,12 +194,14 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     """Fit on at most ``most`` labelled documents; ``labels`` has ``doc_id`` and ``toxic``.
 
     The trees learn from four fifths of them and the curve from the rest, as the
-    trees are surer on texts they know.  With one label only, every score is 0.
+    trees are surer on texts they know.  With one label only, that is every score;
+    without any labels it is 0.  Rows that repeat a document count one by one.
     """
     checkpoint_root(documents.sparkSession)
     texts = labelled_texts(documents, labels, "toxic", most)
     texts = texts.withColumn("part", F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(5))).checkpoint()
-    model = ToxicityModel(learn_lexicon(texts.where("part > 0")), None, None)
+    share = texts.agg(F.avg("label")).first()[0] or 0.0
+    model = ToxicityModel(learn_lexicon(texts.where("part > 0")), float(share))
     rows = model.measured(texts, ["part", "label"]).checkpoint()
     if rows.where("part > 0").select("label").distinct().count() < 2:
         return model
