@@ -39,3 +39,11 @@ def test_repeated_rows_and_empty_table(spark):
     table = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     assert len({(r["shard"], r["slot"]) for r in assign_shards(table).collect()}) == 3
     assert assign_shards(table.where("false")).collect() == []
+
+
+def test_input_columns_survive_whatever_their_names(spark):
+    names = ["_group", "_parcel", "_place", "_start", "_shared", "_row", "_range", "a.b"]
+    table = spark.createDataFrame([(i, f"text {i % 7}", *range(i, i + 8)) for i in range(40)], ["doc_id", "text", *names])
+    made = assign_shards(table)
+    assert made.columns == ["doc_id", "text", *names, "size", "text_crc32", "shard", "slot"]
+    assert sorted(tuple(r)[:10] for r in made.collect()) == sorted(map(tuple, table.collect()))

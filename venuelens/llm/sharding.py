@@ -15,6 +15,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.llm.joins import columns_of, whole_row
 from venuelens.session import checkpoint_root
 
 SHARDS = 24
@@ -44,11 +45,13 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
     parcels = shards * PARCELS_PER_SHARD
-    made = documents.withColumns({
-        "size": (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long"),
-        "text_crc32": F.crc32(F.encode("text", "UTF-8")),
-        "_group": F.xxhash64("text"),
-        "_range": F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_RANGES))})
+    # Documents without an id are spread by their texts.
+    spread = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    made = documents.select(
+        whole_row(documents), "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
+        F.xxhash64("text").alias("_group"), F.pmod(spread, F.lit(SLOT_RANGES)).alias("_range"))
     parcel = F.pmod("_group", F.lit(parcels))
 
     groups = made.groupBy("_group").agg(F.sum("size").alias("_bytes")).checkpoint()
@@ -64,7 +67,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         rows = [(item, to) for (of, item), to in placed.items() if of == kind]
         return F.broadcast(spark.createDataFrame(rows, f"{key} long, {shard} int"))
 
-    sharded = (made.drop("shard", "slot").withColumn("_parcel", parcel)
+    sharded = (made.withColumn("_parcel", parcel)
                .join(table("group", "_group", "_own"), "_group", "left")
                .join(table("parcel", "_parcel", "_shared"), "_parcel", "left")
                .withColumn("shard", F.coalesce("_own", "_shared")))
@@ -76,7 +79,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     names = [c for c in documents.columns if c not in ("size", "text_crc32", "shard", "slot")]
     return (sharded.withColumn("_place", F.row_number().over(inside) - 1)
             .join(F.broadcast(starts), ["shard", "_range"])  # shards x SLOT_RANGES rows
-            .select(*names, "size", "text_crc32", "shard",
+            .select(*columns_of(names), "size", "text_crc32", "shard",
                     (F.col("_start") + F.col("_place")).alias("slot")))
 
 

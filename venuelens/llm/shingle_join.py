@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm.bytetext import distinct, shingle_hashes, text_slices, word_hashes
-from venuelens.llm.joins import document_key, small_side, without_keys
+from venuelens.llm.joins import columns_of, document_key, small_side, whole_row, without_keys
 from venuelens.operators.graph import connected_components
 from venuelens.session import checkpoint_root
 
@@ -377,10 +377,10 @@ def one_of_each_group(documents: DataFrame, percent: int = 80) -> DataFrame:
     repeated = small_side(keyed.groupBy("_key").count().where("count > 1").select("_key"))
     if repeated.isEmpty():
         return kept
-    kept = kept.withColumn("_key", document_key())
+    kept = kept.select(whole_row(documents), document_key().alias("_key"))
     return (kept.join(repeated, "_key", "left_anti")
             .unionByName(kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-            .select(*[F.col(c) for c in documents.columns]))
+            .select(*columns_of(documents.columns)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
