@@ -25,6 +25,7 @@ ROWS_PER_LANGUAGE = 50  # at least, if there are so many
 HOLD_OUT = 3
 UNKNOWN = "und"
 SIGNS = 64
+ROWS_AT_ONCE = 256
 
 
 def _sign(byte: int) -> int:
@@ -45,13 +46,14 @@ def pair_profiles(column: pa.Array) -> Iterator[np.ndarray]:
     """A few rows at a time: how often each pair of signs occurs, as unit vectors of roots."""
     for start, end, data, offsets in text_slices(column):
         signs = np.frombuffer(data.tobytes().translate(_SIGN_OF), dtype=np.uint8).astype(np.int64)
-        rows = np.zeros((end - start, SIGNS * SIGNS), dtype=np.float32)
-        for i in range(end - start):
-            own = np.concatenate([[0], signs[offsets[i]:offsets[i + 1]], [0]])
-            counts = np.bincount(own[:-1] * SIGNS + own[1:], minlength=SIGNS * SIGNS)
-            counts[0] = 0
-            rows[i] = np.sqrt(counts / max(counts.sum(), 1))
-        yield rows
+        for first in range(0, end - start, ROWS_AT_ONCE):
+            rows = np.zeros((min(ROWS_AT_ONCE, end - start - first), SIGNS * SIGNS), dtype=np.float32)
+            for i in range(len(rows)):
+                own = np.concatenate([[0], signs[offsets[first + i]:offsets[first + i + 1]], [0]])
+                counts = np.bincount(own[:-1] * SIGNS + own[1:], minlength=SIGNS * SIGNS)
+                counts[0] = 0
+                rows[i] = np.sqrt(counts / max(counts.sum(), 1))
+            yield rows
 
 
 def codewords(languages: int, seed: int = 7) -> np.ndarray:

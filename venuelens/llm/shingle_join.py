@@ -40,7 +40,7 @@ from venuelens.session import checkpoint_root
 # Shingles are counted in so many slots, over all documents.  Any order gives the same
 # links; counts only keep columns short, so shingles may share a slot.
 COUNT_BLOCKS, BLOCK_SLOTS = 256, 1 << 15
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 500_000
 MARK_SLOTS = 1 << 20
 CROWDED = 40        # columns of more documents are multiplied in blocks
 PART_ROWS = 1024
