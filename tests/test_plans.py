@@ -13,7 +13,8 @@ from venuelens import catalog
 RUN_WHEN_CALLED = {"tip_feed_stream_ingest", "tip_feed_stream_daily_counts",
                    "tip_feed_stream_business_counts", "checkin_records_stream",
                    "location_clusters", "tip_topics", "open_status_model",
-                   "friend_components", "friend_influence_rank", "checkin_other_cities"}
+                   "friend_components", "friend_influence_rank", "checkin_other_cities",
+                   "business_activity_by_month", "category_sets", "checkin_breaks"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "ExistingRDD")
 PAIR_NODES = ("CartesianProduct", "NestedLoopJoin")

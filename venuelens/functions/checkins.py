@@ -31,6 +31,11 @@ def visit_count(date: Column) -> Column:
     return F.coalesce(F.size(visit_pieces(date)), F.lit(0))
 
 
+def is_real_time(text: Column) -> Column:
+    """Whether a text is a time ``yyyy-MM-dd HH:mm:ss`` that exists on the calendar; null for null."""
+    return text.rlike(FULL_VISIT_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
+
+
 def record_parts(piece: Column) -> dict[str, Column]:
     """Date, time, year, month and hour of one visit text, all as text.
 

@@ -179,3 +179,18 @@ WHERE {RESTAURANT} AND day = 'Friday' AND opens_minute IS NOT NULL
   AND ((opens_minute < closes_minute AND opens_minute <= 1380 AND 1380 < closes_minute)
        OR (closes_minute <= opens_minute AND (1380 >= opens_minute OR 1380 < closes_minute)))"""
 
+
+# Every subset of each business's categories, then the frequent ones.
+CATEGORY_SETS_SQL = f"""
+WITH RECURSIVE listed AS (
+  SELECT business_id, list_distinct(list_filter(string_split(categories, ', '), lambda c: c <> '')) AS items
+  FROM {DISTINCT_BUSINESS} WHERE len(list_filter(string_split(categories, ', '), lambda c: c <> '')) > 0),
+carried AS (SELECT business_id, unnest(items) AS category FROM listed),
+sets AS (
+  SELECT business_id, category AS last, category AS categories, 1 AS size FROM carried
+  UNION ALL
+  SELECT s.business_id, c.category, s.categories || ', ' || c.category, size + 1
+  FROM sets s JOIN carried c ON s.business_id = c.business_id AND c.category > s.last)
+SELECT categories, count(*) AS businesses, count(*) / (SELECT count(*) FROM listed) AS share
+FROM sets WHERE size > 1 GROUP BY categories
+HAVING count(*) >= ceil(CAST(0.01 AS DECIMAL(9, 2)) * (SELECT count(*) FROM listed))"""

@@ -214,6 +214,28 @@ def checkin_other_cities(spark: SparkSession, data_dir: str, k: int = 5) -> Data
                                                   F.col("rank").cast("int"))
 
 
+def totals_by_level(checkin: DataFrame, business: DataFrame) -> DataFrame:
+    """Visit counts of all businesses together, and of each state, city and business.
+
+    Rows are added up per business first; the levels are then grouped in one pass.
+    ``level`` tells a null place from a subtotal.
+    """
+    per_business = visits_per_business(checkin).join(
+        distinct_businesses(business, "state", "city"), "business_id")
+    levels = per_business.groupingSets(
+        [[], ["state"], ["state", "city"], ["state", "city", "business_id"]], "state", "city", "business_id").agg(
+        F.grouping_id().alias("_left_out"), F.coalesce(F.sum("checkin_count"), F.lit(0)).cast("long").alias("checkin_count"))
+    # The three lowest bits say which of the columns a level leaves out.
+    level = F.element_at(F.create_map(*[F.lit(v) for v in (7, "all", 3, "state", 1, "city", 0, "business")]),
+                         F.col("_left_out").cast("int"))
+    return levels.select(level.alias("level"), "state", "city", "business_id", "checkin_count")
+
+
+def checkin_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-in totals for drilling down from all places to state, city and business."""
+    return totals_by_level(*_tables(spark, data_dir))
+
+
 def top_checkin_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k businesses with most visits, listed smallest first; chains stay split."""
     checkin, business = _tables(spark, data_dir)

@@ -144,3 +144,13 @@ FROM checkin WHERE business_id NOT IN (SELECT business_id FROM business)
 GROUP BY business_id"""
 
 CHECKIN_RECORDS_STREAM_SQL = CHECKIN_RECORDS_SQL
+
+CHECKIN_TOTALS_BY_LEVEL_SQL = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, {state} AS state, {city} AS city, {business} AS business_id, "
+    f"CAST(coalesce(sum(checkin_count), 0) AS BIGINT) AS checkin_count "
+    f"FROM ({BUSINESS_CHECKINS_SQL}) {by}"
+    for level, state, city, business, by in [
+        ("all", "NULL", "NULL", "NULL", "HAVING count(*) > 0"),
+        ("state", "state", "NULL", "NULL", "GROUP BY state"),
+        ("city", "state", "city", "NULL", "GROUP BY state, city"),
+        ("business", "state", "city", "business_id", "GROUP BY state, city, business_id")])

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuelens.functions.checkins import FULL_VISIT_PATTERN, whole_number
+from venuelens.functions.checkins import FULL_VISIT_PATTERN, is_real_time, visit_pieces, whole_number
 from venuelens.functions.text import clean_text, words
 from venuelens.operators.dedup import distinct_businesses, distinct_users
 from venuelens.plans.business import top_rated, top_rated_rows
+from venuelens.plans.feed import utc_seconds
 from venuelens.sources.schemas import TIP
 from venuelens.sources.tables import load
 
@@ -116,6 +117,26 @@ def tip_terms_by_city(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
                          F.col("rank").cast("int"))
 
 
+def characteristic_terms(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k words of each business that its tips use more than those of others do.
+
+    ``counts`` has ``business_id``, ``term`` and ``count``.  A word scores its count
+    times ln(businesses / businesses that have it), so one that all have scores 0.
+    """
+    businesses = counts.select(F.count_distinct("business_id")).scalar()
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_having"))
+    score = F.round(F.col("count") * F.log(businesses / F.col("_having")), 6)
+    order = Window.partitionBy("business_id").orderBy(F.desc("score"), "term")
+    return (counts.join(spread, "term").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("business_id", "rank", "term", "count", "score"))
+
+
+def business_characteristic_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each business's tips apart from those of other businesses."""
+    return characteristic_terms(tip_terms_per_business(spark, data_dir), k)
+
+
 # --- activity ----------------------------------------------------------------------------
 
 def tips_per_business_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,3 +238,35 @@ def approx_top_tip_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {TOP_TERMS_TRACKED})").alias("_top"))
     return top.select(F.inline("_top")).select(F.col("item").alias("term"),
                                                F.col("count").cast("double"))
+
+
+# --- tips and visits ------------------------------------------------------------------
+
+def latest_visits(tip: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Every tip row with the latest visit of its business at or before it.
+
+    Tips and visits are lined up per business and month, where the latest visit so
+    far is carried along.  A tip before the month's first visit takes the last one of
+    an earlier month.  So a business with a tenth of all tips is spread over months.
+    """
+    columns = ["business_id", "user_id", "date"]
+    tips = tip.select(*columns, F.when(is_real_time(F.col("date")), F.col("date")).alias("_time"), F.lit(1).alias("_is_tip"))
+    visits = (checkin.select("business_id", F.explode(visit_pieces(F.col("date"))).alias("_time"))
+              .where(is_real_time(F.col("_time"))).select("business_id", "_time", F.col("_time").alias("_visit"), F.lit(0).alias("_is_tip")))
+    events = tips.unionByName(visits, allowMissingColumns=True).withColumn("_month", F.substring("_time", 1, 7))
+    earlier = Window.partitionBy("business_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (events.where("_month is not null").groupBy("business_id", "_month").agg(F.max("_visit").alias("_latest"))
+              .select("business_id", "_month", F.last("_latest", ignorenulls=True).over(earlier).alias("_before")))
+    so_far = (Window.partitionBy("business_id", "_month").orderBy("_time", "_is_tip")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumn("_visit", F.last("_visit", ignorenulls=True).over(so_far)).where("_is_tip = 1")
+            .join(months, ["business_id", "_month"], "left")
+            .select(*columns, F.coalesce("_visit", "_before").alias("last_visit")))
+
+
+def tips_after_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tip row, the latest check-in at its business before it, and the seconds between them."""
+    found = latest_visits(load(spark, data_dir, "tip"), load(spark, data_dir, "checkin"))
+    # Texts are read as UTC times, so that no clock change comes between them.
+    seconds = F.when(F.col("last_visit").isNotNull(), utc_seconds(F.col("date")) - utc_seconds(F.col("last_visit")))
+    return found.withColumn("seconds_since", seconds)

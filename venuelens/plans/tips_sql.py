@@ -97,3 +97,34 @@ DUPLICATE_TIPS_SQL = """
 SELECT text, date, compliment_count, business_id, user_id, count(*) AS copies FROM tip
 GROUP BY text, date, compliment_count, business_id, user_id
 HAVING count(*) > 1"""
+
+BUSINESS_CHARACTERISTIC_TERMS_SQL = f"""
+WITH counts AS ({TIP_TERMS_PER_BUSINESS_SQL}),
+spread AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+scored AS (
+  SELECT business_id, c.term, count,
+         round(count * ln((SELECT count(DISTINCT business_id) FROM counts) / df), 6) AS score
+  FROM counts c JOIN spread s ON c.term = s.term)
+SELECT business_id, CAST(row_number() OVER (
+         PARTITION BY business_id ORDER BY score DESC, term) AS INTEGER) AS rank, term, count, score
+FROM scored QUALIFY rank <= 10"""
+
+_SECONDS = "CAST(epoch(strptime({0}, '%Y-%m-%d %H:%M:%S')) AS BIGINT)"
+_REAL = ("regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+         "AND try_strptime({0}, '%Y-%m-%d %H:%M:%S') IS NOT NULL")
+
+# Every tip against every visit of its business.
+TIPS_AFTER_VISITS_SQL = f"""
+WITH visits AS (
+  SELECT business_id, visit FROM (
+    SELECT business_id, unnest(string_split(date, ', ')) AS visit FROM checkin)
+  WHERE {_REAL.format('visit')}),
+numbered AS (SELECT *, row_number() OVER () AS tip FROM tip),
+latest AS (
+  SELECT tip, max(visit) AS last_visit FROM numbered t JOIN visits v
+    ON t.business_id = v.business_id AND v.visit <= t.date
+  WHERE {_REAL.format('t.date')} GROUP BY tip)
+SELECT business_id, user_id, date, last_visit,
+       CASE WHEN last_visit IS NOT NULL
+            THEN {_SECONDS.format('date')} - {_SECONDS.format('last_visit')} END AS seconds_since
+FROM numbered LEFT JOIN latest USING (tip)"""

@@ -115,3 +115,30 @@ def append_new_rows(spark: SparkSession, incoming: DataFrame, table: str,
     second merge of the same input adds nothing.  Returns the rows added.
     """
     return upsert_by_key(spark, incoming.select(*columns), table, columns)
+
+
+def replace_changed_partitions(spark: SparkSession, rows: DataFrame, table: str, by: str) -> list:
+    """Bring the Parquet table at ``table``, partitioned by ``by``, in line with ``rows``.
+
+    Only partitions whose rows differ are written, each as a whole, so writing the
+    same rows again changes no file.  ``by`` must have a bounded number of values; a
+    partition without any new rows stays as it is.  Returns the values rewritten.
+    """
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    columns = [c for c in rows.columns if c != by]
+
+    def digests(df: DataFrame, name: str) -> DataFrame:
+        # Sums of hashes do not depend on the order of rows, and repeated rows count.
+        row = F.xxhash64(*columns).cast("decimal(38,0)")
+        return df.groupBy(by).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
+
+    changed = digests(rows, "_new")
+    existing = _read_existing(spark, table, rows)
+    if existing is not None:
+        changed = changed.join(digests(existing, "_old"), by, "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    values = [row[0] for row in changed.select(by).orderBy(by).collect()]
+    if values or existing is None:
+        (rows.where(F.col(by).isin(values)).repartition(by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(table))
+    return values
