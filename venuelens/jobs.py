@@ -73,9 +73,7 @@ def _upsert(keys):
 
 def _merge_tips(spark, df, out, params):
     feed_rows = catalog.queries()["parse_tip_feed"](spark, params["data"])
-    try:
-        spark.read.parquet(out).limit(0).collect()
-    except Exception:
+    if not sinks.table_exists(spark, out):
         load(spark, params["data"], "tip").write.parquet(out)
     added = sinks.append_new_rows(spark, feed_rows, out, TIP.fieldNames())
     print(json.dumps({"table": out, "rows_added": added}))

@@ -123,8 +123,10 @@ def characteristic_terms(counts: DataFrame, k: int = 10) -> DataFrame:
     ``counts`` has ``business_id``, ``term`` and ``count``.  A word scores its count
     times ln(businesses / businesses that have it), so one that all have scores 0.
     """
-    businesses = counts.select(F.count_distinct("business_id")).scalar()
-    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_having"))
+    # All three readings of the counts use the same columns, so Spark counts words once.
+    counted = F.col("count") > 0
+    businesses = counts.where(counted).select(F.count_distinct("business_id")).scalar()
+    spread = counts.where(counted).groupBy("term").agg(F.count("business_id").alias("_having"))
     score = F.round(F.col("count") * F.log(businesses / F.col("_having")), 6)
     order = Window.partitionBy("business_id").orderBy(F.desc("score"), "term")
     return (counts.join(spread, "term").withColumn("score", score)

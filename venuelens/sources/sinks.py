@@ -72,6 +72,17 @@ def _read_existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
         return None
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at ``path``; any error but a missing path is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def upsert_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str]) -> int:
     """Load ``incoming`` into the Parquet table at ``table``, one row per key.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelens.functions.json import STRICT, is_one_object
 from venuelens.sources.schemas import SCHEMAS
 
 
@@ -61,8 +62,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def json_fields(line, schema: T.StructType) -> list:
-    """Pick the named fields of a JSON line as typed columns (null when absent)."""
-    parsed = F.from_json(line, schema)
+    """Pick the named fields of a JSON line as typed columns.
+
+    A field is null when it is absent, and all are when the line is not exactly one object.
+    """
+    parsed = F.when(is_one_object(line), F.from_json(line, schema, STRICT))
     return [parsed.getField(field.name).alias(field.name) for field in schema.fields]
 
 
