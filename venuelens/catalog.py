@@ -98,6 +98,8 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "tip_feed_stream_daily_counts": streams.tip_feed_stream_daily_counts,
         "tip_feed_stream_business_counts": streams.tip_feed_stream_business_counts,
         "checkin_records_stream": streams.checkin_records_stream,
+        "tip_feed_stream_rejects_by_reason": streams.tip_feed_stream_rejects_by_reason,
+        "tip_sessions": streams.tip_sessions,
         "similar_businesses": affinity.similar_businesses,
         "catering_competition": nearby.catering_competition,
         "business_activity_by_month": activity.business_activity_by_month,
@@ -172,6 +174,8 @@ def duckdb_sql() -> dict[str, str]:
         "tip_feed_stream_daily_counts": feed_sql.TIP_FEED_STREAM_DAILY_COUNTS_SQL,
         "tip_feed_stream_ingest": feed_sql.TIP_FEED_STREAM_INGEST_SQL,
         "geojson_features": geo_sql.GEOJSON_FEATURES_SQL,
+        "tip_feed_stream_rejects_by_reason": feed_sql.TIP_FEED_STREAM_REJECTS_BY_REASON_SQL,
+        "tip_sessions": tips_sql.TIP_SESSIONS_SQL,
         "clean_tips": tips_sql.CLEAN_TIPS_SQL,
         "duplicate_tips": tips_sql.DUPLICATE_TIPS_SQL,
         "named_business_tips": tips_sql.NAMED_BUSINESS_TIPS_SQL,

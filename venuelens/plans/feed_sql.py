@@ -73,3 +73,7 @@ SELECT CAST(substr(date, 1, 10) AS DATE) AS day, count(*) AS tips FROM {INGESTED
 TIP_FEED_STREAM_BUSINESS_COUNTS_SQL = f"""
 SELECT business_id, count(*) AS tips, max(received_at) AS last_received_at FROM {INGESTED}
 GROUP BY business_id"""
+
+TIP_FEED_STREAM_REJECTS_BY_REASON_SQL = f"""
+SELECT CAST(received_at AS DATE) AS day, reason, count(*) AS rejects
+FROM {CHECKED} WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.session import work_path
 from venuelens.sources.tables import load
 from venuelens.streaming import checkins as checkin_streams
-from venuelens.streaming import tip_feed
+from venuelens.streaming import sessions, tip_feed
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -72,3 +72,21 @@ def checkin_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         file_glob="checkin.parquet")
     query.awaitTermination()
     return checkin_streams.streamed_records(spark, f"{root}/records")
+
+
+def tip_feed_stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of invalid feed lines per arrival day and reason."""
+    root = _run_folder(spark, "tip-feed-rejects")
+    query = tip_feed.start_reject_counts(spark, data_dir, f"{root}/reject_counts", f"{root}/_checkpoints/rejects",
+                                         file_glob="tip_feed.parquet")
+    query.awaitTermination()
+    return tip_feed.reject_counts(spark, f"{root}/reject_counts")
+
+
+def tip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outings of each tip author: runs of tips less than a day apart."""
+    root = _run_folder(spark, "tip-sessions")
+    query = sessions.start_sessions(spark, data_dir, f"{root}/sessions", f"{root}/_checkpoints/sessions",
+                                    file_glob="tip.parquet")
+    query.awaitTermination()
+    return sessions.current_sessions(spark, f"{root}/sessions")

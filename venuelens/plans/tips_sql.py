@@ -128,3 +128,16 @@ SELECT business_id, user_id, date, last_visit,
        CASE WHEN last_visit IS NOT NULL
             THEN {_SECONDS.format('date')} - {_SECONDS.format('last_visit')} END AS seconds_since
 FROM numbered LEFT JOIN latest USING (tip)"""
+
+TIP_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT user_id, business_id, date, {_SECONDS.format('date')} AS seconds
+  FROM (SELECT DISTINCT * FROM tip) WHERE user_id IS NOT NULL AND {_REAL.format('date')}),
+marked AS (
+  SELECT *, coalesce(seconds - lag(seconds) OVER (PARTITION BY user_id ORDER BY seconds) >= 86400, true) AS starts FROM timed),
+numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY seconds ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT user_id, min(date) AS first_tip, max(date) AS last_tip, count(*) AS tips,
+       count(DISTINCT business_id) AS businesses
+FROM numbered GROUP BY user_id, session"""

@@ -30,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from venuelens.plans.feed import PARSED_COLUMNS, validate
 from venuelens.sources.schemas import TIP_FEED
+from venuelens.sources.sinks import table_exists
 from venuelens.streaming import interval
 
 INGESTED = T.StructType([
@@ -174,6 +175,39 @@ def start_business_counts(spark: SparkSession, tips_path: str, result_path: str,
     return writer.start()
 
 
+def start_reject_counts(spark: SparkSession, source: str, result_path: str, checkpoint: str,
+                        file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep the number of invalid lines per arrival day (UTC) and reason up to date.
+
+    Every arrival counts.  As with the daily counts, each batch writes the whole small
+    table under its batch id.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    counts = (validate(feed_stream(spark, source, file_glob, max_files_per_trigger))
+              .where(F.col("reason").isNotNull()).groupBy(day.alias("day"), "reason")
+              .agg(F.count(F.lit(1)).alias("rejects")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval(spark))
+    return writer.start()
+
+
+def reject_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest complete table of invalid lines per day and reason."""
+    schema = "day date, reason string, rejects long"
+    if not table_exists(spark, result_path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(result_path)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == latest).select("day", "reason", "rejects")
+
+
 def daily_counts(spark: SparkSession, result_path: str) -> DataFrame:
     """The latest complete snapshot of tips per day."""
     schema = "day date, tips bigint, batch_id bigint"
