@@ -10,7 +10,7 @@ import pytest
 
 from tables import biz, write_tables
 from venuelens.operators.pairs import pairs_in_groups
-from venuelens.plans.affinity import most_similar, similar_businesses
+from venuelens.plans.affinity import business_recommendations, most_similar, recommend, similar_businesses
 
 
 @pytest.mark.parametrize("block", [3, 1000])
@@ -54,3 +54,31 @@ def test_repeated_tips_unknown_businesses_and_missing_authors_do_not_count(spark
     assert similar_businesses(spark, scratch, min_shared=3).collect() == []
     with pytest.raises(ValueError):
         similar_businesses(spark, scratch, min_shared=1)
+
+
+def test_recommendations_follow_tastes_better_than_popularity(spark):
+    """Made-up users of four tastes; one tip of each is held out."""
+    rng = random.Random(9)
+    authors, held = [], {}
+    for i in range(240):
+        liked = rng.sample(range(30), 9)
+        weights = [f"b{i % 4}-{b:02}" for b in liked]
+        held[f"u{i:03}"] = weights.pop()
+        authors += [(b, f"u{i:03}") for b in weights + [f"everyone-{rng.randrange(6)}"]]
+    found = defaultdict(list)
+    for r in recommend(spark.createDataFrame(authors, "business_id string, user_id string"), k=10, popular=20).collect():
+        found[r["user_id"]].append(r["business_id"])
+    tipped = set(authors)
+    assert set(found) == set(held) and all(len(own) == 10 == len(set(own)) for own in found.values())
+    assert not any((b, user) in tipped for user, own in found.items() for b in own)
+    count = defaultdict(int)
+    for b, _ in authors:
+        count[b] += 1
+    by_count = sorted(count, key=lambda b: (-count[b], b))
+    popular = {u: [b for b in by_count if (b, u) not in tipped][:10] for u in held}
+    hits = lambda lists: sum(held[u] in lists[u] for u in held) / len(held)
+    assert hits(found) > 0.3 > 2 * hits(popular)
+
+
+def test_no_tips_give_no_recommendations(spark, scratch):
+    assert business_recommendations(spark, write_tables(spark, scratch)).collect() == []
