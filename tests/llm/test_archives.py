@@ -7,6 +7,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuelens.llm.warc import read_archives, write_archives
 
@@ -51,3 +52,13 @@ def test_damage_is_noticed(spark, scratch):
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{scratch}/a")
     assert read_archives(spark, f"file://{scratch}/a").collect() == []
+
+
+def test_a_far_off_id_leaves_shards_even(spark, tmp_path):
+    """Made-up pages: ids in a row, one far away, and some without any."""
+    rows = [(i, "u", f"page {i} " * 20) for i in range(900)] + [(10**15, "u", "far")] + [(None, "u", f"lost {i} " * 20) for i in range(300)]
+    folder = f"file://{tmp_path}/pages"
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(6), folder, shard_bytes=25_000)
+    sizes = [r["n"] for r in spark.read.json(f"{folder}/manifest").groupBy("shard").agg(F.sum("records").alias("n")).collect()]
+    assert sum(sizes) == len(rows) and len(sizes) >= 6
+    assert max(sizes) < 2.5 * sum(sizes) / len(sizes)

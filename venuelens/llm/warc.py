@@ -1,10 +1,10 @@
 """Write web pages as WARC archives and read them back.
 
-Pages are cut into shards by page id.  A shard is written in id order by one
-task, which starts a new file whenever the compressed size passes a limit.  The
-same pages and settings always give the same files, byte for byte, so a task
-that runs twice does no harm: a file is written under a temporary name and then
-renamed.  The manifest, written last, names the files that count; readers open
+Pages are sorted by id and cut into shards of about as many pages each, wherever
+their ids lie.  A shard is written in id order by one task, which starts a new file
+whenever the compressed size passes a limit.  A task that runs twice writes the same
+files, byte for byte, and does no harm: a file is written under a temporary name and
+then renamed.  The manifest, written last, names the files that count; readers open
 no others.  Payloads that occur again are stored once, the others refer to them.
 """
 
@@ -20,12 +20,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.session import checkpoint_root, work_path
 
-ID_RANGES = 65_536
 SHARD_BYTES = 32 << 20
 BROADCAST_ROWS = 100_000
 _MANIFEST = "file string, shard long, records long, bytes long, sha1 string"
@@ -94,34 +94,19 @@ class _RollingFile:
 
 def _writer(folder: str, roll_bytes: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
+        current = _RollingFile(folder, TaskContext.get().partitionId(), roll_bytes)
         for batch in batches:
             done = []
             for i in range(len(batch)):
                 page = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                if current is None or current.shard != page["shard"]:
-                    done.append(current and current.close())
-                    current = _RollingFile(folder, page["shard"], roll_bytes)
                 done.append(current.write(record_bytes(page, date)))
             if done := [entry for entry in done if entry]:
                 yield pa.RecordBatch.from_pylist(done)
-        if current and (entry := current.close()):
+        if entry := current.close():
             yield pa.RecordBatch.from_pylist([entry])
     return write
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """(range, shard): equal ranges of page ids, gathered into shards by payload bytes.
-
-    There are at most ID_RANGES rows.  Ids that crowd into few ranges make larger
-    shards, never wrong ones.
-    """
-    ranges = pages.groupBy("range").agg(F.sum("payload_bytes").alias("_bytes"))
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    return ranges.select("range", F.floor(F.coalesce(F.sum("_bytes").over(before), F.lit(0))
-                                          / shard_bytes).alias("shard"))
-
-
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
                    roll_bytes: int = 64 << 20, shard_bytes: int = SHARD_BYTES,
                    date: str = "1970-01-01T00:00:00Z") -> None:
@@ -137,11 +122,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     pages = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
              .withColumns({"payload_bytes": F.octet_length("payload").cast("long"),
                            "payload_digest": F.sha1("payload")}))
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = ((high or 0) - (low or 0)) // ID_RANGES + 1
-    pages = pages.withColumn("range", F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(-1)))
-
-    shards = _shards(pages, shard_bytes).checkpoint()
+    shards = (pages.agg(F.sum("payload_bytes")).first()[0] or 0) // shard_bytes + 1
     originals = (pages.where(F.col("payload_bytes") >= min_revisit_bytes)
                  .groupBy("payload_digest", "payload_bytes")
                  .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("_n"))
@@ -150,16 +131,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
         originals = F.broadcast(originals)
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     records = (pages.join(originals, ["payload_digest", "payload_bytes"], "left")
-               .join(F.broadcast(shards), "range")
                .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
                .withColumn("refers_to", F.when(revisit, F.col("original")))
                .withColumn("payload", F.when(~revisit, F.col("payload")))
-               .select("shard", "page_id", "url", "record_type", "refers_to", "payload_bytes",
+               .select("page_id", "url", "record_type", "refers_to", "payload_bytes",
                        "payload_digest", "payload"))
-    tasks = (shards.agg(F.max("shard")).first()[0] or 0) + 1
     filesystem, path = pafs.FileSystem.from_uri(folder)
     filesystem.create_dir(path, recursive=True)
-    (records.repartition(tasks, "shard").sortWithinPartitions("shard", "page_id", "url", "payload_digest")
+    # Pages without an id are told apart by their digests.
+    (records.repartitionByRange(shards, "page_id", "payload_digest").sortWithinPartitions("page_id", "url", "payload_digest")
      .mapInArrow(_writer(folder, roll_bytes, date), _MANIFEST)
      .write.json(f"{folder}/manifest"))
 
