@@ -15,7 +15,8 @@ RUN_WHEN_CALLED = {"tip_feed_stream_ingest", "tip_feed_stream_daily_counts",
                    "location_clusters", "tip_topics", "open_status_model",
                    "friend_components", "friend_influence_rank", "checkin_other_cities",
                    "business_activity_by_month", "category_sets", "checkin_breaks",
-                   "tip_feed_stream_rejects_by_reason", "tip_sessions", "business_recommendations"}
+                   "tip_feed_stream_rejects_by_reason", "tip_sessions", "business_recommendations",
+                   "delivery_load", "duplicate_listings"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "ExistingRDD")
 PAIR_NODES = ("CartesianProduct", "NestedLoopJoin")

@@ -93,6 +93,7 @@ OUTPUTS: dict[str, Writer] = {
     "catering_businesses": _json,
     "top_reviewed_per_city": _json,
     "geojson_features": _json,
+    "business_profiles": _json,
     "geojson_collection": _geojson,
     "top_rated_restaurants": _csv_new,
     "most_reviewed_per_city": _csv_one_file,
