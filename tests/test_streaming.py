@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -107,6 +108,22 @@ def test_ingest_survives_restart(spark, data_dirs, scratch):
     assert compare(spark_rows(tip_feed.ingested_tips(spark, tips)), before) == []
 
 
+def test_business_counts_need_no_batch_before_a_complete_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tip_feed, "COMPLETE_EVERY", 3)
+    tips, counts = os.path.join(scratch, "tips"), os.path.join(scratch, "counts")
+    expected: dict = {}
+    for i in range(5):  # made-up tips; business b0 gets one only at the start
+        names = ["b0", "b1"] if i == 0 else ["b1", f"b{i + 1}"]
+        rows = [(f"{i}-{n}", "good", "2019-08-01 10:00:00", 0, n, "u", dt.datetime(2019, 8, i + 1)) for n in names]
+        spark.createDataFrame(rows, tip_feed.INGESTED).write.mode("append").parquet(tips)
+        tip_feed.start_business_counts(spark, tips, counts, os.path.join(scratch, "ckpt")).awaitTermination()
+        for n in names:
+            expected[n] = expected.get(n, 0) + 1
+        assert {r["business_id"]: r["tips"] for r in tip_feed.business_counts(spark, counts).collect()} == expected
+    complete = spark.read.parquet(f"{counts}/batch_id=3")
+    assert {r["business_id"] for r in complete.collect()} == {"b0", "b1", "b2", "b3", "b4"}
+
+
 def test_checkin_records_stream_survives_restart(spark, data_dirs, scratch):
     data_dir = data_dirs["sf0.001"]
     table = pq.read_table(os.path.join(data_dir, "checkin.parquet"))

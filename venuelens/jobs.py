@@ -80,7 +80,7 @@ def _merge_tips(spark, df, out, params):
 
 
 def _geojson(spark, df, out, params):
-    sinks.write_geojson(df, out, by=("state",), mode="overwrite")
+    sinks.write_geojson(df, out, by=("state", "city"), mode="overwrite")
 
 
 def _parquet(spark, df, out, params):

@@ -2,9 +2,9 @@
 
 ``geojson_features`` gives one Feature per row, the form to export at scale
 (JSON lines).  ``geojson_collection`` gathers features into FeatureCollection
-documents, one per group of ``by`` (by state unless told otherwise); a
-document is a single value built in one task, so grouping keeps every
-document to the size of one group's ranked businesses.
+documents, one per group of ``by`` (by state and city unless told otherwise).  A
+document is a single value built in one task.  That of a city holds its few ranked
+businesses, however many cities there are.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def geojson_features(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
     return features(top_reviewed(load(spark, data_dir, "business"), n))
 
 
-def feature_collections(feats: DataFrame, by: tuple[str, ...] = ("state",)) -> DataFrame:
+def feature_collections(feats: DataFrame, by: tuple[str, ...] = ("state", "city")) -> DataFrame:
     """FeatureCollection JSON text per group, features ordered by business id."""
     keyed = feats.select(*[F.col(f"properties.{k}").alias(k) for k in by],
                          F.col("properties.business_id").alias("_id"),
@@ -44,6 +44,6 @@ def feature_collections(feats: DataFrame, by: tuple[str, ...] = ("state",)) -> D
 
 
 def geojson_collection(spark: SparkSession, data_dir: str, n: int = 3,
-                       by: tuple[str, ...] = ("state",)) -> DataFrame:
-    """A FeatureCollection document per state of the top-reviewed businesses."""
+                       by: tuple[str, ...] = ("state", "city")) -> DataFrame:
+    """A FeatureCollection document per city of the top-reviewed businesses."""
     return feature_collections(geojson_features(spark, data_dir, n), by)

@@ -47,6 +47,7 @@ REJECTED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("reason", T.StringType()),
 ])
+COMPLETE_EVERY = 100  # batches from one with all businesses to the next
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
@@ -156,17 +157,19 @@ def start_business_counts(spark: SparkSession, tips_path: str, result_path: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep tips and latest arrival per business up to date.
 
-    Each batch emits only the businesses it changed, with their running
-    totals; they are written under the batch id and the latest batch per
-    business wins when the table is read (``business_counts``).
+    Each batch emits only the businesses it changed, with their running totals, which
+    are written under the batch id.  Every ``COMPLETE_EVERY``-th batch writes the totals
+    of all businesses, so readers (``business_counts``) never need older batches.
     """
     counts = tips_stream(spark, tips_path).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("tips"), F.max("received_at").alias("last_received_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(result_path))
+        if batch_id and batch_id % COMPLETE_EVERY == 0:
+            before = _count_batches(batch.sparkSession, result_path).where(
+                F.col("batch_id").between(batch_id - COMPLETE_EVERY, batch_id - 1))
+            batch = _latest_counts(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -221,11 +224,20 @@ def daily_counts(spark: SparkSession, result_path: str) -> DataFrame:
     return rows.where(F.col("batch_id") == latest).select("day", "tips")
 
 
-def business_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """Latest running totals per business across the written batches."""
-    rows = spark.read.schema(
+def _count_batches(spark: SparkSession, result_path: str) -> DataFrame:
+    return spark.read.schema(
         "business_id string, tips bigint, last_received_at timestamp, batch_id bigint"
     ).parquet(result_path)
-    latest = rows.groupBy("business_id").agg(
+
+
+def _latest_counts(batches: DataFrame) -> DataFrame:
+    latest = batches.groupBy("business_id").agg(
         F.max_by(F.struct("tips", "last_received_at"), "batch_id").alias("_r"))
     return latest.select("business_id", "_r.tips", "_r.last_received_at")
+
+
+def business_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """Latest running totals per business, read from the last complete batch on."""
+    batches = _count_batches(spark, result_path)
+    newest = batches.agg(F.max("batch_id")).first()[0] or 0
+    return _latest_counts(batches.where(F.col("batch_id") >= newest - newest % COMPLETE_EVERY))
