@@ -63,20 +63,44 @@ def words(clean: Column) -> Column:
     return F.filter(F.split(clean, " "), lambda w: w != "")
 
 
-def _plain_letters() -> tuple[str, str]:
-    """Letters that decompose into one letter and accents (U+0300 to U+036F), and those letters."""
-    accented, plain = [], []
-    for code in range(0xC0, sys.maxunicode + 1):
-        parts = unicodedata.decomposition(chr(code))
+# Korean syllables are numbered by first sound, vowel and last sound; these are the letters of each.
+HANGUL_SYLLABLES = ("\uAC00", "\uD7A3")
+FIRST_SOUNDS = "".join(map(chr, range(0x1100, 0x1113)))
+VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+LAST_SOUNDS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
+
+def _plain_letters() -> dict[str, str]:
+    """Letters that decompose, without accents (U+0300 to U+036F); Korean syllables are left out."""
+    plain = {}
+    for letter in map(chr, range(0xC0, sys.maxunicode + 1)):
+        parts = unicodedata.decomposition(letter)
         if parts and not parts.startswith("<"):
-            left = [c for c in unicodedata.normalize("NFD", chr(code)) if not 0x300 <= ord(c) <= 0x36F]
-            if len(left) == 1:
-                accented.append(chr(code))
-                plain.append(left[0])
-    return "".join(accented), "".join(plain)
+            plain[letter] = "".join(c for c in unicodedata.normalize("NFD", letter) if not 0x300 <= ord(c) <= 0x36F)
+    return plain
+
+
+def _split_letters(text: Column, several: dict[str, str]) -> Column:
+    """``text`` with Korean syllables and the letters of ``several`` replaced by their parts."""
+    parts = F.create_map(*[F.lit(t) for pair in several.items() for t in pair])
+
+    def letter(c: Column) -> Column:
+        number = F.ascii(c) - ord(HANGUL_SYLLABLES[0])
+        last = number % (len(LAST_SOUNDS) + 1)
+        rest = F.floor(number / (len(LAST_SOUNDS) + 1))
+        syllable = F.concat(F.substr(F.lit(FIRST_SOUNDS), (F.floor(rest / len(VOWELS)) + 1).cast("int"), F.lit(1)),
+                            F.substr(F.lit(VOWELS), (rest % len(VOWELS) + 1).cast("int"), F.lit(1)),
+                            F.when(last > 0, F.substr(F.lit(LAST_SOUNDS), last, F.lit(1))).otherwise(""))
+        return F.when(c.between(*HANGUL_SYLLABLES), syllable).otherwise(F.coalesce(parts[c], c))
+
+    affected = f"[{'-'.join(HANGUL_SYLLABLES)}{''.join(several)}]"
+    return F.when(text.rlike(affected), F.array_join(F.transform(F.split(text, ""), letter), "")).otherwise(text)
 
 
 def fold_letters(text: Column) -> Column:
-    """``text`` in lower case and without accents, for comparing names."""
+    """``text`` in lower case, decomposed and without accents, for comparing names."""
     bare = F.regexp_replace(F.lower(text), r"[\x{300}-\x{36F}]", "")
-    return F.translate(bare, *_plain_letters())
+    plain = _plain_letters()
+    single = {letter: parts for letter, parts in plain.items() if len(parts) == 1}
+    several = {letter: parts for letter, parts in plain.items() if len(parts) != 1}
+    return F.translate(_split_letters(bare, several), "".join(single), "".join(single.values()))
