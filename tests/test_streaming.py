@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from oracle_support import compare, spark_rows
+from tables import biz, frame, write_tables
 from venuelens.plans import checkins as checkin_plans
 from venuelens.plans import feed as feed_plans
+from venuelens.plans import streams as stream_plans
 from venuelens.sources.schemas import TIP_FEED
 from venuelens.sources.tables import load
 from venuelens.streaming import checkins as checkin_streams
@@ -158,3 +160,29 @@ def test_stream_runner_resumes(spark, data_dirs, scratch):
     assert compare(spark_rows(got), spark_rows(expected.select(*got.columns))) == []
     days = tip_feed.daily_counts(spark, os.path.join(out, "tips_per_day"))
     assert days.agg(F.sum("tips")).first()[0] == got.count()
+
+
+def test_stream_queries_read_tables_of_one_file_and_of_many(spark, scratch):
+    """Made-up check-ins, tips and feed lines, delivered as folders of several files and as single files."""
+    checkins = [{"business_id": b, "date": "2019-03-01 10:00:00, 2019-03-02 11:30:00"} for b in ("a", "b", "gone")]
+    tips = [{"user_id": u, "business_id": "a", "date": "2019-03-01 10:00:00", "text": "fine"} for u in ("u", "v", "w")]
+    line = '{"text": "made up", "date": "2019-03-01 10:00:00", "compliment_count": 0, "business_id": "%s", "user_id": "u"}'
+    arrived = dt.datetime(2019, 3, 4, tzinfo=dt.timezone.utc)
+    feed = [{"value": line % b, "received_at": arrived} for b in ("a", "b", "a", "c")] + [
+        {"value": "broken", "received_at": arrived}]
+    many = write_tables(spark, os.path.join(scratch, "many"), business=[biz("a"), biz("b")])
+    one = os.path.join(scratch, "one")
+    os.makedirs(one)
+    for name, rows in (("checkin", checkins), ("tip", tips), ("tip_feed", feed)):
+        path = f"{many}/{name}.parquet"
+        frame(spark, name, rows).repartition(3).write.mode("overwrite").parquet(path)
+        pq.write_table(pq.read_table(path), f"{one}/{name}.parquet", coerce_timestamps="us")
+    os.symlink(f"{many}/business.parquet", f"{one}/business.parquet")
+    for folder in (many, one):
+        assert stream_plans.checkin_records_stream(spark, folder).count() == 4
+        counts = stream_plans.tip_feed_stream_business_counts(spark, folder).collect()
+        assert sorted((r["business_id"], r["tips"]) for r in counts) == [("a", 1), ("b", 1), ("c", 1)]
+        assert stream_plans.tip_feed_stream_ingest(spark, folder).count() == 3
+        assert [r["tips"] for r in stream_plans.tip_feed_stream_daily_counts(spark, folder).collect()] == [3]
+        assert [r["rejects"] for r in stream_plans.tip_feed_stream_rejects_by_reason(spark, folder).collect()] == [1]
+        assert stream_plans.tip_sessions(spark, folder).count() == 3

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.session import work_path
-from venuelens.sources.tables import load
+from venuelens.sources.tables import load, table_files
 from venuelens.streaming import checkins as checkin_streams
 from venuelens.streaming import sessions, tip_feed
 
@@ -24,14 +24,12 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _ingest(spark: SparkSession, data_dir: str, root: str, quarantine: bool = True) -> str:
-    """Run the ingest stream (and the quarantine stream) over the delivered feed file."""
-    tips = f"{root}/tips"
-    queries = [tip_feed.start_ingest(spark, data_dir, tips, f"{root}/_checkpoints/ingest",
-                                     file_glob="tip_feed.parquet")]
+    """Run the ingest stream (and the quarantine stream) over the delivered feed."""
+    feed, tips = table_files(data_dir, "tip_feed"), f"{root}/tips"
+    queries = [tip_feed.start_ingest(spark, feed, tips, f"{root}/_checkpoints/ingest")]
     if quarantine:
         queries.append(tip_feed.start_quarantine(
-            spark, data_dir, f"{root}/rejects", f"{root}/_checkpoints/quarantine",
-            file_glob="tip_feed.parquet"))
+            spark, feed, f"{root}/rejects", f"{root}/_checkpoints/quarantine"))
     for query in queries:
         query.awaitTermination()
     return tips
@@ -68,8 +66,7 @@ def checkin_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, "checkin-records")
     business = load(spark, data_dir, "business")
     query = checkin_streams.start_checkin_records(
-        spark, data_dir, business, f"{root}/records", f"{root}/_checkpoints/records",
-        file_glob="checkin.parquet")
+        spark, table_files(data_dir, "checkin"), business, f"{root}/records", f"{root}/_checkpoints/records")
     query.awaitTermination()
     return checkin_streams.streamed_records(spark, f"{root}/records")
 
@@ -77,8 +74,8 @@ def checkin_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_feed_stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of invalid feed lines per arrival day and reason."""
     root = _run_folder(spark, "tip-feed-rejects")
-    query = tip_feed.start_reject_counts(spark, data_dir, f"{root}/reject_counts", f"{root}/_checkpoints/rejects",
-                                         file_glob="tip_feed.parquet")
+    query = tip_feed.start_reject_counts(spark, table_files(data_dir, "tip_feed"), f"{root}/reject_counts",
+                                         f"{root}/_checkpoints/rejects")
     query.awaitTermination()
     return tip_feed.reject_counts(spark, f"{root}/reject_counts")
 
@@ -86,7 +83,7 @@ def tip_feed_stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> Dat
 def tip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outings of each tip author: runs of tips less than a day apart."""
     root = _run_folder(spark, "tip-sessions")
-    query = sessions.start_sessions(spark, data_dir, f"{root}/sessions", f"{root}/_checkpoints/sessions",
-                                    file_glob="tip.parquet")
+    query = sessions.start_sessions(spark, table_files(data_dir, "tip"), f"{root}/sessions",
+                                    f"{root}/_checkpoints/sessions")
     query.awaitTermination()
     return sessions.current_sessions(spark, f"{root}/sessions")
