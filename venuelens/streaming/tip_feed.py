@@ -5,8 +5,8 @@ Two streaming queries read the feed files as they arrive:
 * the quarantine query validates every line and appends the invalid ones,
   with the first rule each breaks, to a quarantine table;
 * the ingest query validates every line, keys each valid line by a hash of
-  its exact text and keeps, in checkpointed streaming state, whether that
-  line was already ingested.  The first time a line is seen its earliest
+  its exact text and keeps, in checkpointed streaming state, which lines
+  were already ingested.  The first time a line is seen its earliest
   copy in the batch is appended to the tips table; later re-deliveries are
   dropped.  The state holds one small entry per distinct line, so each
   batch costs lookups for its own lines only, however long the feed runs.
@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from venuelens.plans.feed import PARSED_COLUMNS, validate
@@ -48,7 +47,6 @@ REJECTED = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 COMPLETE_EVERY = 100  # batches from one with all businesses to the next
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def feed_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -81,24 +79,18 @@ def start_quarantine(spark: SparkSession, source: str, rejects_path: str, checkp
 
 
 def first_copy_function():
-    """The state function that emits the earliest copy of a line the first time it is seen.
+    """The function that keeps the earliest copy of each line among the rows of one task.
 
     It is built inside this factory so Spark ships it to the Python workers
     by value: the workers then need pandas only, not this package.
     """
-    def keep_first_copy(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        state.update((True,))
+    def first_copies(batches):
         chunks = list(batches)
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.iloc[[rows["received_at"].to_numpy().argmin()]]
-        yield rows
+        if chunks:
+            rows = pd.concat(chunks, ignore_index=True)
+            yield rows.sort_values("received_at", kind="stable").drop_duplicates("line_id")
 
-    return keep_first_copy
+    return first_copies
 
 
 def start_ingest(spark: SparkSession, source: str, tips_path: str, checkpoint: str,
@@ -108,9 +100,9 @@ def start_ingest(spark: SparkSession, source: str, tips_path: str, checkpoint: s
     checked = validate(feed_stream(spark, source, file_glob, max_files_per_trigger))
     valid = checked.where(F.col("reason").isNull()).select(
         F.sha2(F.col("value"), 256).alias("line_id"), *PARSED_COLUMNS)
-    # The state function returns the input columns in INGESTED order.
-    first = valid.select(*INGESTED.fieldNames()).groupBy("line_id").applyInPandasWithState(
-        first_copy_function(), INGESTED, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    # All copies of a line in a batch meet in one task.  The streaming state then drops later re-deliveries.
+    first = (valid.select(*INGESTED.fieldNames()).repartition("line_id")
+             .mapInPandas(first_copy_function(), INGESTED).dropDuplicates(["line_id"]))
     return _start(first, tips_path, checkpoint, available_now)
 
 
