@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tables import biz, write_tables
+from venuelens.operators import overlap
 from venuelens.operators.pairs import pairs_in_groups
 from venuelens.plans.affinity import business_recommendations, most_similar, recommend, similar_businesses
 
@@ -45,6 +47,25 @@ def test_matches_counting_with_users_who_tip_everything(spark, k, min_shared):
     assert sorted(map(tuple, found.collect())) == by_counting(authors, k, min_shared)
 
 
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_blocks_of_businesses_give_the_same_lists(spark, monkeypatch, blocks):
+    """Few businesses in many blocks, some of them empty, and pairs counted in small portions."""
+    rng = random.Random(4)
+    authors = sorted({(f"b{rng.randrange(6 * blocks):02}", f"u{int(rng.random() ** 3 * 40)}") for _ in range(60 * blocks)})
+    monkeypatch.setattr(overlap, "LEAST_ROWS", -(-len(authors) // blocks))
+    items = sorted({b for b, _ in authors})
+    degree = Counter(u for _, u in authors)
+    members = sorted(degree, key=lambda u: (degree[u], u))
+    rows = [(items.index(b), members.index(u)) for b, u in authors]
+    found = overlap.closest_sets(spark.createDataFrame(rows, "item long, member long"), 3).collect()
+    assert sorted((items[r[0]], r[1], items[r[2]], r[3], r[4]) for r in found) == by_counting(authors, 3, 2)
+    item, member = np.array(sorted(rows)).T
+    whole = overlap.closest_in_blocks(item, member, item % 2 * 0, True, 3, 2)
+    monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", 5)
+    portions = overlap.closest_in_blocks(item, member, item % 2 * 0, True, 3, 2)
+    assert all((a == b).all() for a, b in zip(whole, portions, strict=True))
+
+
 def test_repeated_tips_unknown_businesses_and_missing_authors_do_not_count(spark, scratch):
     tips = [{"business_id": b, "user_id": u, "text": str(i)} for i in range(2)
             for b in ("a", "b", "gone") for u in ("x", "y", None)] + [{"business_id": "c", "user_id": "x"}]
