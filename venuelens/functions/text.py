@@ -40,22 +40,19 @@ give add says hasnt
 """.split())
 
 
-# One alternation of all stop words, longest first, matched as whole words.
-_STOP_PATTERN = "(?<![a-z])(?:" + "|".join(sorted(STOP_WORDS, key=len, reverse=True)) + ")(?![a-z])"
+def text_words(text: Column, stop_words=STOP_WORDS) -> Column:
+    """The words that cleaning leaves of ``text``, in order; null for null text.
 
+    Nearly all characters are letters or spaces, so the long list of whitespace
+    is only searched for the others; stop words are looked up word by word.
+    """
+    letters = F.regexp_replace(F.lower(text), f"[^a-z ](?<![{WHITESPACE_CLASS}])", "")
+    return F.filter(F.split(letters, "[^a-z]+"), lambda w: ~w.isin("", *stop_words))
 
-def clean_text(text: Column, stop_words=STOP_WORDS) -> Column:
-    """The cleaned form of ``text`` as described in the module docstring.
 
-    Three regex passes, all inside the JVM: delete what is not a letter or
-    whitespace, delete whole stop words, then turn whitespace runs into
-    single spaces and trim the ends.
-    """
-    pattern = _STOP_PATTERN if stop_words is STOP_WORDS else (
-        "(?<![a-z])(?:" + "|".join(sorted(stop_words, key=len, reverse=True)) + ")(?![a-z])")
-    letters = F.regexp_replace(F.lower(text), f"[^a-z{WHITESPACE_CLASS}]", "")
-    kept = F.regexp_replace(letters, pattern, "")
-    return F.trim(F.regexp_replace(kept, f"[{WHITESPACE_CLASS}]+", " "))
+def clean_text(text: Column, stop_words=STOP_WORDS) -> Column:
+    """The cleaned form of ``text`` as described in the module docstring."""
+    return F.array_join(text_words(text, stop_words), " ")
 
 
 def words(clean: Column) -> Column:
