@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from venuelens.llm.mixing import mix_sources, training_order
+from venuelens.llm.mixing import mix_sources, source_mix, training_order
 
 SCHEMA = "doc_id long, text string, source string, size int, target string"
 
@@ -88,3 +88,22 @@ def test_texts_without_words(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     found = mix_sources(spark.createDataFrame([(1, None, None, 0, ""), (2, "", "a", 0, "")], SCHEMA)).collect()
     assert [(r["size"], r["target"], r["taken"]) for r in found] == [(0, 0.0, 0), (0, 0.0, 0)]
+
+
+def test_the_mix_is_one_order_without_gaps(spark, scratch):
+    rows = documents(3)
+    rows += [(None, f"no id {i}", "a", 7, "x") for i in range(40)] + rows[:30] * 2
+    table = spark.createDataFrame(rows, SCHEMA)
+    table.write.parquet(f"{scratch}/documents.parquet")
+    found = source_mix(spark, scratch).collect()
+    assert Counter((r["doc_id"], r["size"]) for r in found) == Counter((i, len((t or "").split())) for i, t, *_ in rows)
+    plan = Counter((r["doc_id"], r["size"], r["taken"], tuple(r["positions"])) for r in mix_sources(table).collect())
+    assert Counter((r["doc_id"], r["size"], r["taken"], tuple(r["positions"])) for r in found) == plan
+    stretches = sorted((start, r["size"], r["doc_id"] or -1) for r in found for start in r["starts"])
+    end = 0
+    for start, size, _ in stretches:
+        assert start == end
+        end += size
+    assert end == sum(r["taken"] for r in found) > 0
+    texts = [r for r in training_order(table).collect() if (r["text"] or "").split()]
+    assert [(len(r["text"].split()), r["doc_id"] or -1) for r in texts] == [s[1:] for s in stretches]

@@ -128,25 +128,67 @@ def mix_sources(documents: DataFrame, schedules=SCHEDULES, budget: float = 1.5,
             .select(*keep, "doc_id", "size", "source", "source_size", "target", "taken", "positions"))
 
 
-def training_order(documents: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, sorted by training position.
+def taken_documents(documents: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, in no order: one row for each time a document is taken.
 
-    A document that the mix takes twice stands there twice, one that it leaves
-    out is gone; columns are those of ``documents``.  Rows that repeat a
-    document have places of their own, and ``doc_id`` may be null.
+    ``_position`` is its training time.  A document that the mix leaves out has
+    one row without it.  ``_row`` holds all columns of ``documents``; ``_key``
+    and ``_copy`` together stand for one row of them.
     """
     # Rows with one key are alike to the mix, so the n-th takes the n-th row's places.
     keyed = documents.select(whole_row(documents), "doc_id", "source", "text",
                              F.xxhash64("doc_id", "source", "text").alias("_key"))
     due = (mix_sources(keyed.drop("_row"), keep=("_key",), **options).groupBy("_key")
-           .agg(F.sort_array(F.collect_list("positions")).alias("_places")))
+           .agg(F.sort_array(F.collect_list("positions")).alias("_places"),
+                *[F.max(c).alias(c) for c in ("size", "source_size", "target")]))
     copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key")) - 1
-    return (keyed.select("_row", "doc_id", "_key", copy.alias("_copy")).join(due, "_key")
-            .withColumn("_position", F.explode(F.get("_places", F.col("_copy"))))
+    return (keyed.select("_row", "doc_id", "text", "_key", copy.alias("_copy")).join(due, "_key")
+            .withColumn("_position", F.explode_outer(F.get("_places", F.col("_copy")))))
+
+
+def training_order(documents: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, sorted by training position.
+
+    A document that the mix takes twice stands there twice, one that it leaves
+    out is gone; columns are those of ``documents``.  Rows that repeat a
+    document have places of their own, and ``doc_id`` may be null.
+    """
+    return (taken_documents(documents, **options).where(F.col("_position").isNotNull())
             .orderBy("_position", "doc_id").select(*columns_of(documents.columns)))
 
 
+def places_in_order(documents: DataFrame, **options) -> DataFrame:
+    """Where the training order holds each document, and how many words of it.
+
+    One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and
+    ``positions`` as in ``mix_sources``; ``taken``, counted in the texts of the
+    mix; and ``starts``, how many words of the mix come before the document each
+    time it is taken.  Texts without words have no start.
+    """
+    words = F.when(F.col("_position").isNotNull(), F.regexp_count("text", F.lit(WORD)))
+    taken = taken_documents(documents, **options).select(
+        "doc_id", "_key", "_copy", "size", "source_size", "target", "_position",
+        F.coalesce(words, F.lit(0)).cast("long").alias("_words"))
+    # As within a source, words are summed over slices of the order and inside each.
+    # Rows without words change no sum and are spread over slices before the first.
+    part = F.when(F.col("_words") > 0, F.floor(F.col("_position") * SLICES)).otherwise(
+        -1 - F.pmod("_key", F.lit(SLICES)))
+    taken = taken.withColumn("_slice", part).checkpoint()
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (taken.groupBy("_slice").agg(F.sum("_words").alias("_sum"))
+              .select("_slice", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    inside = (Window.partitionBy("_slice").orderBy("_position", "doc_id", "_key", "_copy")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("_before") + F.coalesce(F.col("_inside"), F.lit(0))
+    return (taken.withColumn("_inside", F.sum("_words").over(inside)).join(F.broadcast(slices), "_slice")
+            .groupBy("_key", "_copy", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("_words").alias("taken"),
+                 F.sort_array(F.collect_list("_position")).alias("positions"),
+                 F.sort_array(F.collect_list(F.when(F.col("_words") > 0, start))).alias("starts"))
+            .drop("_key", "_copy"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the production mix takes of every delivered document."""
-    mixed = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    """What the production mix takes of every delivered document, and where it stands in the training order."""
+    placed = places_in_order(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "positions", "starts")
