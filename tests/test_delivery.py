@@ -46,6 +46,17 @@ def test_every_row_has_one_outcome_and_a_second_load_changes_nothing(spark, scra
     assert {json.loads(r["row"])["value"] for r in aside if r["outcome"] == "rejected"} == {"{broken"}
 
 
+def test_rows_without_or_with_a_shared_id_are_loaded_once_each(spark, scratch):
+    undated = {"business_id": None, "date": None}
+    delivered = tables(spark, business=[biz("a"), biz("a", stars=1.0), biz("a"), biz(None)], checkin=[undated, undated],
+                       reviewer=[{"user_id": None}, {"user_id": None}, {"user_id": "u"}, {"user_id": "u", "name": "Uma"}], tip=[undated, undated])
+    counted = {(r["table_name"], r["outcome"]): r["row_count"] for r in delivery.load_delivery(spark, delivered, scratch).collect()}
+    assert counted == {("business", "loaded"): 3, ("business", "repeated"): 1, ("reviewer", "loaded"): 3, ("reviewer", "repeated"): 1,
+                       ("checkin", "orphan"): 1, ("checkin", "repeated"): 1, ("tip", "orphan"): 1, ("tip", "repeated"): 1}
+    loaded = {name: spark.read.parquet(f"{scratch}/{name}").count() for name in (*delivery.TARGETS, "quarantine")}
+    assert loaded == {"business": 3, "reviewer": 3, "checkin": 0, "tip": 0, "quarantine": 2}
+
+
 def test_profiles_list_latest_tips_with_authors(spark):
     tip = {"business_id": "a", "user_id": "u", "date": "2019-01-01", "text": "old", "compliment_count": 0}
     rows = [tip, tip, {**tip, "date": "2019-03-01", "text": "b"}, {**tip, "date": "2019-03-01", "text": "a", "user_id": None},

@@ -101,6 +101,15 @@ def test_upsert_is_idempotent(spark, data_dirs, scratch):
     assert again == 0
 
 
+def test_rows_known_to_be_distinct_are_not_shuffled_into_a_new_table(spark, data_dirs, scratch, monkeypatch):
+    tip = tables.load(spark, data_dirs["sf0.001"], "tip").distinct().checkpoint()
+    plans, checkpoint = [], type(tip).checkpoint
+    monkeypatch.setattr(type(tip), "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    assert sinks.append_new_rows(spark, tip, f"{scratch}/tips", TIP.fieldNames(), distinct=True) == tip.count()
+    assert sinks.append_new_rows(spark, tip, f"{scratch}/tips", TIP.fieldNames(), distinct=True) == 0
+    assert len(plans) == 2 and "Exchange" not in plans[0]
+
+
 def test_append_new_rows_keeps_existing_repeats(spark, data_dirs, scratch):
     tip = tables.load(spark, data_dirs["odd"], "tip")
     table = os.path.join(scratch, "tip_table")

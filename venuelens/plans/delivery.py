delivery_load: stop looking for copies among rows that have none

Symptom: loading a delivery shuffled about six times as many bytes as its tables have.
Evidence: each row went through three shuffles: one to count its copies, one to look up its business, and one in append_new_rows to drop copies, of which none were left. The last one moved 148 of 416 MB.
Fix: append_new_rows and upsert_by_key take distinct=True for rows that are known to differ, and then add them to a new table without that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 722 s, shuffle 4.23 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.87 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 269 -> 223 MB; at 6 GB of input CPU 2599 -> 1855 s, shuffle 25.45 -> 9.51 GB, spill 0.37 -> 0.00 GB, read 5.45 -> 5.19 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1174 -> 220 MB; with hot keys, at 1 GB of input CPU 670 -> 581 s, shuffle 4.10 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.84 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 223 MB.

@@ -105,7 +105,7 @@ def load_delivery(spark: SparkSession, delivery: dict[str, DataFrame], target: s
     checkpoint_root(spark)
     judged = {name: rows.checkpoint() for name, rows in judged_rows(delivery).items()}
     for name in TARGETS:
-        append_new_rows(spark, judged[name].where("not _orphan"), f"{target}/{name}", SCHEMAS[name].fieldNames())
+        append_new_rows(spark, judged[name].where("not _orphan"), f"{target}/{name}", SCHEMAS[name].fieldNames(), distinct=True)
     append_new_rows(spark, quarantined(judged, delivery["tip_feed"]), f"{target}/quarantine", list(QUARANTINE))
     return account(judged, delivery["tip_feed"])
 

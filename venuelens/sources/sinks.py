@@ -83,26 +83,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def upsert_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str]) -> int:
+def _lacking(incoming: DataFrame, existing: DataFrame | None, keys: list[str], distinct: bool) -> DataFrame:
+    """The incoming rows, one per key, whose key ``existing`` lacks."""
+    fresh = incoming if distinct else incoming.dropDuplicates(keys)
+    if existing is None:
+        return fresh
+    # Semi-join the stored keys against the incoming ones (the side Spark
+    # can broadcast when a delivery is small), then drop those matches.
+    probe = fresh.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+    stored = existing.select(*keys)
+    held = stored.join(probe, on=_null_safe(keys, stored, probe, "_in_"), how="left_semi")
+    held = held.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    return fresh.join(held, on=_null_safe(keys, fresh, held, "_held_"), how="left_anti")
+
+
+def upsert_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str],
+                  distinct: bool = False) -> int:
     """Load ``incoming`` into the Parquet table at ``table``, one row per key.
 
     Rows whose key is already in the table are skipped and repeated incoming
     keys are loaded once, so loading the same delivery again changes nothing.
     New rows are appended as new files; existing files are never rewritten.
-    Returns the number of rows added.
+    ``distinct`` says that no incoming key is repeated, which saves shuffling
+    the rows to look for copies.  Returns the number of rows added.
     """
-    fresh = incoming.dropDuplicates(keys)
     existing = _read_existing(spark, table, incoming)
-    if existing is not None:
-        # Semi-join the stored keys against the incoming ones (the side Spark
-        # can broadcast when a delivery is small), then drop those matches.
-        probe = fresh.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
-        stored = existing.select(*keys)
-        held = stored.join(probe, on=_null_safe(keys, stored, probe, "_in_"), how="left_semi")
-        held = held.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
-        fresh = fresh.join(held, on=_null_safe(keys, fresh, held, "_held_"), how="left_anti")
     checkpoint_root(spark)
-    fresh = fresh.checkpoint()
+    fresh = _lacking(incoming, existing, keys, distinct).checkpoint()
     added = fresh.count()
     if added or existing is None:
         fresh.write.mode("append").parquet(table)
@@ -118,14 +125,15 @@ def _null_safe(keys: list[str], left: DataFrame, right: DataFrame, prefix: str)
 
 
 def append_new_rows(spark: SparkSession, incoming: DataFrame, table: str,
-                    columns: list[str]) -> int:
+                    columns: list[str], distinct: bool = False) -> int:
     """Append the distinct incoming rows that the table at ``table`` lacks.
 
     Two rows are the same when all ``columns`` are equal, null equal to null.
     Rows already in the table (including its own repeats) are untouched, so a
-    second merge of the same input adds nothing.  Returns the rows added.
+    second merge of the same input adds nothing.  ``distinct`` says that no
+    incoming row is repeated.  Returns the rows added.
     """
-    return upsert_by_key(spark, incoming.select(*columns), table, columns)
+    return upsert_by_key(spark, incoming.select(*columns), table, columns, distinct)
 
 
 def replace_changed_partitions(spark: SparkSession, rows: DataFrame, table: str, by: str) -> list:
