@@ -7,13 +7,19 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tables import biz, frame, write_tables
+from venuelens.operators.skew import frequent_values
+from venuelens.plans import tips
 from venuelens.plans.checkins import checkin_totals_by_level
 from venuelens.plans.models import frequent_sets
 from venuelens.plans.tips import characteristic_terms, tips_after_visits
 
 
-def test_latest_visit_at_or_before_each_tip(spark, scratch):
+@pytest.mark.parametrize("busiest", ["a b", "a", ""])
+def test_latest_visit_at_or_before_each_tip(spark, scratch, monkeypatch, busiest):
+    monkeypatch.setattr(tips, "frequent_values", lambda rows, column: busiest.split())
     times = ["2018-12-31 23:59:59", "2019-01-01 00:00:00", "2019-01-01 00:00:01", "2019-05-01 12:00:00"]
     odd = [None, "", "2019-02-30 10:00:00", "2019-01-01"]
     write_tables(spark, scratch, tip=[{"business_id": b, "user_id": "u", "date": d} for b in "ab" for d in times + odd] * 2,
@@ -28,6 +34,21 @@ def test_latest_visit_at_or_before_each_tip(spark, scratch):
     assert found == {row: 2 for row in expected}
 
 
+def test_rows_without_a_business_only_meet_within_a_month(spark):
+    given = [{"business_id": None, "date": d} for d in ("2019-01-31 10:00:00", "2019-02-01 10:00:00", "2019-02-01 10:00:00", None)]
+    visits = [{"business_id": None, "date": "2019-01-01 10:00:00, 2019-01-31 10:00:00"}] * 2
+    found = tips.latest_visits(frame(spark, "tip", given), frame(spark, "checkin", visits)).collect()
+    assert Counter(map(tuple, found)) == {(None, None, "2019-01-31 10:00:00", "2019-01-31 10:00:00"): 1,
+                                          (None, None, "2019-02-01 10:00:00", None): 2, (None, None, None, None): 1}
+
+
+def test_frequent_values_hold_every_large_share(spark):
+    rows = spark.range(100_000).selectExpr("CASE WHEN id % 5 = 0 THEN 'hot' WHEN id % 100 = 1 THEN 'warm' WHEN id % 100 = 2 THEN NULL ELSE string(id) END AS k")
+    found = frequent_values(rows, "k")
+    assert {"hot", "warm"} <= set(found) and None not in found and len(found) == len(set(found)) <= 1000
+    assert frequent_values(rows.where("false"), "k") == []
+
+
 def test_words_that_every_business_has_score_nothing(spark):
     counts = [("a", "great", 9), ("b", "great", 1), ("c", "great", 5), ("a", "ramen", 2), ("b", "tacos", 1), ("b", "ramen", 4)]
     rows = characteristic_terms(spark.createDataFrame(counts, "business_id string, term string, count long"), k=2)

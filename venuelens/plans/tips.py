tips_after_visits: line up each business as a whole, only busy ones by month

Symptom: the query shuffled about five times as many bytes as its two tables have.
Evidence: to spread one busy business, the tips and visits of all businesses were lined up month by month. Carrying the latest visit into later months then took three more shuffles of about as many rows (163 of 268 MB), and every time was shuffled up to three times in one row.
Fix: one small sketch finds the 1,000 businesses with the most tips and visits. Only these are split into months, all others are lined up in one piece, and each time is sent once.
Effect: at 1 GB of input CPU 468 -> 311 s, shuffle 3.13 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.66 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 252 -> 369 MB; at 6 GB of input CPU 1714 -> 877 s, shuffle 19.53 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.86 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 470 -> 287 s, shuffle 3.03 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.64 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 252 -> 369 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.checkins import FULL_VISIT_PATTERN, is_real_time, visit_pieces, whole_number
 from venuelens.functions.text import clean_text, words
 from venuelens.operators.dedup import distinct_businesses, distinct_users
+from venuelens.operators.skew import frequent_values
 from venuelens.plans.business import top_rated, top_rated_rows
 from venuelens.plans.feed import utc_seconds
 from venuelens.sources.schemas import TIP
@@ -247,23 +248,27 @@ def approx_top_tip_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 def latest_visits(tip: DataFrame, checkin: DataFrame) -> DataFrame:
     """Every tip row with the latest visit of its business at or before it.
 
-    Tips and visits are lined up per business and month, where the latest visit so
-    far is carried along.  A tip before the month's first visit takes the last one of
-    an earlier month.  So a business with a tenth of all tips is spread over months.
+    The tips and visits of a business are lined up by time, where the latest visit so
+    far is carried along.  The busiest businesses are lined up month by month, so that
+    one with a tenth of all tips is spread over months; there a tip before the month's
+    first visit takes the last one of an earlier month.  Rows without a business, which
+    may be many, are spread likewise.
     """
     columns = ["business_id", "user_id", "date"]
-    tips = tip.select(*columns, F.when(is_real_time(F.col("date")), F.col("date")).alias("_time"), F.lit(1).alias("_is_tip"))
-    visits = (checkin.select("business_id", F.explode(visit_pieces(F.col("date"))).alias("_time"))
-              .where(is_real_time(F.col("_time"))).select("business_id", "_time", F.col("_time").alias("_visit"), F.lit(0).alias("_is_tip")))
-    events = tips.unionByName(visits, allowMissingColumns=True).withColumn("_month", F.substring("_time", 1, 7))
+    pieces = checkin.select("business_id", F.explode(visit_pieces(F.col("date"))).alias("date"))
+    events = (tip.select(*columns, F.lit(1).alias("_is_tip"))
+              .unionByName(pieces.where(is_real_time(F.col("date"))).withColumn("_is_tip", F.lit(0)), allowMissingColumns=True))
+    busy = F.col("business_id").isin(frequent_values(tip.select("business_id").unionByName(pieces.select("business_id")), "business_id"))
+    events = events.withColumn("_month", F.when(busy | F.col("business_id").isNull(), F.substring("date", 1, 7)).otherwise(""))
+    visit = F.when(F.col("_is_tip") == 0, F.col("date"))
     earlier = Window.partitionBy("business_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    months = (events.where("_month is not null").groupBy("business_id", "_month").agg(F.max("_visit").alias("_latest"))
+    months = (events.where(busy).groupBy("business_id", "_month").agg(F.max(visit).alias("_latest"))
               .select("business_id", "_month", F.last("_latest", ignorenulls=True).over(earlier).alias("_before")))
-    so_far = (Window.partitionBy("business_id", "_month").orderBy("_time", "_is_tip")
+    so_far = (Window.partitionBy("business_id", "_month").orderBy("date", "_is_tip")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (events.withColumn("_visit", F.last("_visit", ignorenulls=True).over(so_far)).where("_is_tip = 1")
+    return (events.withColumn("_visit", F.last(visit, ignorenulls=True).over(so_far)).where("_is_tip = 1")
             .join(months, ["business_id", "_month"], "left")
-            .select(*columns, F.coalesce("_visit", "_before").alias("last_visit")))
+            .select(*columns, F.when(is_real_time(F.col("date")), F.coalesce("_visit", "_before")).alias("last_visit")))
 
 
 def tips_after_visits(spark: SparkSession, data_dir: str) -> DataFrame:
