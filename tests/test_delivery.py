@@ -71,3 +71,16 @@ def test_profiles_list_latest_tips_with_authors(spark):
     assert (full["categories"], full["visits"], full["tips"]) == (["Food", "Bars"], 2, 6)
     assert [tuple(t) for t in full["latest_tips"]] == [("2019-03-01", "a", None), ("2019-03-01", "b", "Uma"), ("2019-01-01", "old", "Uma")]
     assert (bare["categories"], bare["visits"], bare["tips"], bare["latest_tips"]) == ([], 0, 0, [])
+
+
+def test_profiles_count_and_list_copies_of_a_tip_once(spark):
+    tip = {"business_id": "a", "user_id": "u", "date": "2019-01-01", "text": "fine", "compliment_count": 0}
+    # Liked tips differ from unliked ones; an empty text differs from none, and a text from the same value in another column.
+    differing = [tip, {**tip, "compliment_count": 1}, {**tip, "compliment_count": None}, {**tip, "text": ""}, {**tip, "text": None},
+                 {**tip, "text": None, "date": "u", "user_id": None}, {**tip, "text": "u", "date": None, "user_id": None}]
+    given = tables(spark, business=[biz("a"), biz("a", stars=1.0), biz(None)], tip=differing * 3 + [{**tip, "business_id": None}],
+                   reviewer=[{"user_id": "u", "name": "Uma"}, {"user_id": "u", "name": None}, {"user_id": None, "name": "Nobody"}])
+    found = profiles.profiles(*[given[n] for n in ("business", "checkin", "tip", "reviewer")], k=2).collect()
+    shown = [("2019-01-01", "fine", None), ("2019-01-01", "fine", "Uma")] * 2
+    assert sorted((r["business_id"] or "", r["stars"], r["tips"], [tuple(t) for t in r["latest_tips"]]) for r in found) == [
+        ("", 3.0, 0, []), ("a", 1.0, 7, shown), ("a", 3.0, 7, shown)]

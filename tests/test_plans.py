@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -44,6 +45,11 @@ def test_per_group_limit_before_shuffle(spark, data_dirs, name):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_copies_of_tips_are_found_without_shuffling_their_texts(spark, data_dirs):
+    plan = plan_text(catalog.queries()["business_profiles"](spark, data_dirs["sf0.001"]))
+    assert "Exchange hashpartitioning(" in plan and not re.search(r"Exchange hashpartitioning\([^)]*\btext#", plan)
+
+
 @pytest.mark.parametrize("name", ["top_rated_restaurants", "top_users",
                                   "top_users_by_compliments"])
 def test_distributed_top_k(spark, data_dirs, name):

business_profiles: find copies of tips without shuffling their texts

Symptom: building the profiles shuffled over four times as many bytes as the four tables have.
Evidence: all tips with their texts were shuffled twice to drop identical rows, once for counting and once for the latest tips (145 of 326 MB), and what was left of them was then shuffled by business.
Fix: counting compares a digest of each row. For the latest tips, identical rows share a place, so each task passes on only rows that can be among the latest, and copies go after the shuffle by business. The digests of visit texts are sent as bytes, not as text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 478 s, shuffle 3.31 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 258 -> 268 MB; at 6 GB of input CPU 1500 -> 1300 s, shuffle 20.54 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 5.09 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 438 -> 377 s, shuffle 3.00 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -18,19 +18,32 @@ def visits_per_business(checkin: DataFrame) -> DataFrame:
 
     Copies are found by a digest, so the long visit texts stay where they were read.
     """
-    rows = checkin.groupBy("business_id", F.sha2("date", 256).alias("_text")).agg(F.first(visit_count(F.col("date"))).alias("n"))
+    rows = checkin.groupBy("business_id", F.unhex(F.sha2("date", 256)).alias("_text")).agg(F.first(visit_count(F.col("date"))).alias("n"))
     return rows.groupBy("business_id").agg(F.sum("n").alias("visits"))
 
 
-def latest_tips(tips: DataFrame, reviewer: DataFrame, k: int = 5) -> DataFrame:
+def tips_per_business(tip: DataFrame) -> DataFrame:
+    """Tips of each business; identical rows count once.
+
+    Copies are found by a digest of the whole row, so the texts stay where they were read.
+    """
+    # Each value follows its length, or a dash for null, so that different rows give different texts.
+    values = [F.concat(F.coalesce(F.octet_length(F.col(c).cast("string")).cast("string"), F.lit("-")), F.lit(" "),
+                       F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in tip.columns]
+    rows = distinct_rows(tip.select("business_id", F.unhex(F.sha2(F.concat(*values), 256)).alias("_row")))
+    return rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
+
+
+def latest_tips(tip: DataFrame, reviewer: DataFrame, k: int = 5) -> DataFrame:
     """The k latest tips with a text of each business, in one list, with their authors' names.
 
-    ``tips`` are distinct.  Equal dates are ordered by text, then by author.
+    Equal dates are ordered by text, then by author.  Identical rows share a place and
+    are listed once, so only rows that can be among the k latest are shuffled.
     """
     order = Window.partitionBy("business_id").orderBy(
-        F.desc_nulls_last("date"), "text", F.asc_nulls_last("user_id"))
-    latest = (tips.where("text <> ''").select("business_id", "user_id", "date", "text", F.row_number().over(order).alias("_place"))
-              .where(F.col("_place") <= k))
+        F.desc_nulls_last("date"), "text", F.asc_nulls_last("user_id"), "compliment_count")
+    placed = tip.where("text <> ''").withColumn("_place", F.dense_rank().over(order)).where(F.col("_place") <= k)
+    latest = distinct_rows(placed, "business_id", "user_id", "date", "text", "_place")
     named = latest.join(distinct_users(reviewer, "name"), "user_id", "left")
     shown = F.struct("date", "text", F.col("name").alias("author"))
     lists = named.groupBy("business_id").agg(F.sort_array(F.collect_list(F.struct("_place", shown.alias("_tip")))).alias("_tips"))
@@ -43,11 +56,9 @@ def profiles(business: DataFrame, checkin: DataFrame, tip: DataFrame, reviewer:
     Rows that were delivered again change nothing.  A business without categories or
     tips has empty lists, one without visits or tips has zeros.
     """
-    tips = distinct_rows(tip)
-    counts = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
-    latest = latest_tips(tips, reviewer, k)
+    latest = latest_tips(tip, reviewer, k)
     return (distinct_businesses(business, *COPIED, "categories")
-            .join(visits_per_business(checkin), "business_id", "left").join(counts, "business_id", "left")
+            .join(visits_per_business(checkin), "business_id", "left").join(tips_per_business(tip), "business_id", "left")
             .join(latest, "business_id", "left")
             .select("business_id", *COPIED,
                     F.coalesce(F.array_distinct(nonempty_pieces(F.col("categories"))), F.array().cast("array<string>")).alias("categories"),
