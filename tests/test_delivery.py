@@ -5,7 +5,10 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
+
 from tables import biz, frame
+from test_plans import plan_text
 from venuelens.plans import delivery, profiles
 from venuelens.sources.schemas import SCHEMAS
 
@@ -57,6 +60,18 @@ def test_rows_without_or_with_a_shared_id_are_loaded_once_each(spark, scratch):
     assert loaded == {"business": 3, "reviewer": 3, "checkin": 0, "tip": 0, "quarantine": 2}
 
 
+@pytest.mark.parametrize("busiest", [[], ["a", "gone"]])
+def test_rows_meet_their_copies_and_business_in_one_shuffle(spark, monkeypatch, busiest):
+    monkeypatch.setattr(delivery, "frequent_values", lambda rows, column: busiest)
+    tips = [{"business_id": b, "text": t} for b in ("a", "b", "gone", "lost", None) for t in ("one", "one", "two", None)]
+    delivered = tables(spark, business=[biz("a"), biz("a"), biz("b"), biz(None)], tip=tips, tip_feed=[line(), line()])
+    judged = delivery.judged_rows(delivered, delivery.validate(delivered["tip_feed"]))["tip"]
+    assert plan_text(judged).count("Exchange hashpartitioning") == 2
+    found = {(r["business_id"], r["text"]): (r["_orphan"], r["_copies"], r["_lines"]) for r in judged.collect()}
+    expected = {(b, t): (b not in ("a", "b"), 1 + (t == "one"), 0) for b in ("a", "b", "gone", "lost", None) for t in ("one", "two", None)}
+    assert found == {**expected, ("a", "fine"): (False, 0, 2)}
+
+
 def test_profiles_list_latest_tips_with_authors(spark):
     tip = {"business_id": "a", "user_id": "u", "date": "2019-01-01", "text": "old", "compliment_count": 0}
     rows = [tip, tip, {**tip, "date": "2019-03-01", "text": "b"}, {**tip, "date": "2019-03-01", "text": "a", "user_id": None},

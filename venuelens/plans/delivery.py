delivery_load: look for copies and unknown businesses in one shuffle

Symptom: check-ins and tips were shuffled twice with their texts, which was 217 of the 269 MB that loading a delivery shuffled.
Evidence: the first shuffle dealt out rows by all their values to count copies, the second by business to find orphans.
Fix: one shuffle by business and one sort now serve both. The 1,000 busiest businesses are found by a sketch and dealt out over 100 parts each, so that no task gets all their rows. Feed lines are validated once per load, not at each use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 722 s, shuffle 4.23 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.87 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 269 -> 223 MB; at 6 GB of input CPU 2599 -> 1855 s, shuffle 25.45 -> 9.51 GB, spill 0.37 -> 0.00 GB, read 5.45 -> 5.19 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1174 -> 220 MB; with hot keys, at 1 GB of input CPU 670 -> 581 s, shuffle 4.10 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.84 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 223 MB.

@@ -17,9 +17,10 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.operators.skew import frequent_values
 from venuelens.plans.feed import TIP_COLUMNS, validate
 from venuelens.session import checkpoint_root, work_path
 from venuelens.sources.schemas import SCHEMAS
@@ -28,6 +29,8 @@ from venuelens.sources.tables import load
 
 TARGETS = ("business", "reviewer", "checkin", "tip")
 QUARANTINE = ("table_name", "outcome", "row", "copies")
+# Over how many parts the rows of a busy business are dealt out.
+PARTS = 100
 
 
 def _copies(table: DataFrame) -> DataFrame:
@@ -35,25 +38,41 @@ def _copies(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _mark_orphans(rows: DataFrame, business: DataFrame) -> DataFrame:
-    known = business.select("business_id").distinct().withColumn("_known", F.lit(True))
-    return rows.join(known, "business_id", "left").withColumn("_orphan", F.col("_known").isNull()).drop("_known")
+def _with_orphans(rows: DataFrame, business: DataFrame, *counts: str) -> DataFrame:
+    """Each distinct row once, with sums of ``counts`` over its copies and whether its business is unknown.
 
-
-def judged_rows(delivery: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    Rows meet both their copies and their business in one shuffle by business, and one sort.
+    The rows of the busiest businesses, or of none, are dealt out over parts by their
+    values, and each part gets the id of the business.
+    """
+    columns = [c for c in rows.columns if c not in counts]
+    busy = F.col("business_id").isNull() | F.col("business_id").isin(frequent_values(rows, "business_id"))
+    part = F.when(busy, F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")).otherwise(0)
+    parts = F.when(busy, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    known = business.select("business_id", F.explode(parts).alias("_part")).distinct().withColumn("_known", F.lit(True))
+    keys = ["business_id", "_part"]
+    copies = Window.partitionBy(*keys, *[c for c in columns if c not in keys]).orderBy("_part")
+    every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    once = (rows.withColumn("_part", part).repartition(*keys)
+            .select(*columns, "_part", *[F.sum(c).over(every).alias(c) for c in counts], F.row_number().over(copies).alias("_copy"))
+            .where("_copy = 1"))
+    return once.join(known, keys, "left").select(*columns, *counts, F.col("_known").isNull().alias("_orphan"))
+
+
+def judged_rows(delivery: dict[str, DataFrame], lines: DataFrame) -> dict[str, DataFrame]:
     """The distinct rows of each target table, with ``_orphan`` and how often they came.
 
-    Tips have ``_copies`` from the tip table and ``_lines`` from valid feed lines.
+    ``lines`` are the validated feed lines.  Tips have ``_copies`` from the tip table and
+    ``_lines`` from valid feed lines.
     """
-    valid = validate(delivery["tip_feed"]).where("reason is null").select(*TIP_COLUMNS)
+    valid = lines.where("reason is null").select(*TIP_COLUMNS)
     tips = (delivery["tip"].select(*TIP_COLUMNS, F.lit(1).alias("_copies"), F.lit(0).alias("_lines"))
-            .unionByName(valid.select("*", F.lit(0).alias("_copies"), F.lit(1).alias("_lines")))
-            .groupBy(*TIP_COLUMNS).agg(F.sum("_copies").alias("_copies"), F.sum("_lines").alias("_lines")))
-    business = delivery["business"]
+            .unionByName(valid.select("*", F.lit(0).alias("_copies"), F.lit(1).alias("_lines"))))
+    business, checkin = delivery["business"], delivery["checkin"].withColumn("_copies", F.lit(1))
     return {"business": _copies(business).withColumn("_orphan", F.lit(False)),
             "reviewer": _copies(delivery["reviewer"]).withColumn("_orphan", F.lit(False)),
-            "checkin": _mark_orphans(_copies(delivery["checkin"]), business),
-            "tip": _mark_orphans(tips, business)}
+            "checkin": _with_orphans(checkin, business, "_copies"),
+            "tip": _with_orphans(tips, business, "_copies", "_lines")}
 
 
 def _account(name: str, rows: DataFrame, copies: Column, first: Column) -> DataFrame:
@@ -66,16 +85,16 @@ def _account(name: str, rows: DataFrame, copies: Column, first: Column) -> DataF
     return sums.select(F.lit(name).alias("table_name"), F.inline(outcomes))
 
 
-def account(judged: dict[str, DataFrame], tip_feed: DataFrame) -> DataFrame:
+def account(judged: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
     """Delivered rows per table and outcome; outcomes that did not occur are absent."""
     parts = [_account(name, judged[name], F.col("_copies"), F.col("_copies") > 0) for name in TARGETS]
     parts.append(_account("tip_feed", judged["tip"], F.col("_lines"), F.col("_copies") == 0))
-    rejected = validate(tip_feed).where("reason is not null").agg(F.count(F.lit(1)).alias("row_count"))
+    rejected = lines.where("reason is not null").agg(F.count(F.lit(1)).alias("row_count"))
     parts.append(rejected.select(F.lit("tip_feed").alias("table_name"), F.lit("rejected").alias("outcome"), "row_count"))
     return reduce(DataFrame.unionByName, parts).where("row_count > 0")
 
 
-def quarantined(judged: dict[str, DataFrame], tip_feed: DataFrame) -> DataFrame:
+def quarantined(judged: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
     """Rejected lines and orphan rows as JSON text, each once with its number of copies.
 
     A tip is listed under the table that its first copy came from.
@@ -89,11 +108,11 @@ def quarantined(judged: dict[str, DataFrame], tip_feed: DataFrame) -> DataFrame:
     tips = judged["tip"].where("_orphan").select(
         F.when(F.col("_copies") > 0, "tip").otherwise("tip_feed").alias("table_name"), orphan, as_text(TIP_COLUMNS),
         (F.col("_copies") + F.col("_lines")).alias("copies"))
-    lines = (validate(tip_feed).where("reason is not null").groupBy("value", "received_at", "reason")
-             .agg(F.count(F.lit(1)).alias("copies"))
-             .select(F.lit("tip_feed").alias("table_name"), F.lit("rejected").alias("outcome"),
-                     as_text(["value", "received_at", "reason"]), "copies"))
-    return checkins.unionByName(tips).unionByName(lines)
+    rejected = (lines.where("reason is not null").groupBy("value", "received_at", "reason")
+                .agg(F.count(F.lit(1)).alias("copies"))
+                .select(F.lit("tip_feed").alias("table_name"), F.lit("rejected").alias("outcome"),
+                        as_text(["value", "received_at", "reason"]), "copies"))
+    return checkins.unionByName(tips).unionByName(rejected)
 
 
 def load_delivery(spark: SparkSession, delivery: dict[str, DataFrame], target: str) -> DataFrame:
@@ -103,11 +122,12 @@ def load_delivery(spark: SparkSession, delivery: dict[str, DataFrame], target: s
     lacks are appended, so a load that broke off can simply be run again.
     """
     checkpoint_root(spark)
-    judged = {name: rows.checkpoint() for name, rows in judged_rows(delivery).items()}
+    lines = validate(delivery["tip_feed"]).checkpoint()
+    judged = {name: rows.checkpoint() for name, rows in judged_rows(delivery, lines).items()}
     for name in TARGETS:
         append_new_rows(spark, judged[name].where("not _orphan"), f"{target}/{name}", SCHEMAS[name].fieldNames(), distinct=True)
-    append_new_rows(spark, quarantined(judged, delivery["tip_feed"]), f"{target}/quarantine", list(QUARANTINE))
-    return account(judged, delivery["tip_feed"])
+    append_new_rows(spark, quarantined(judged, lines), f"{target}/quarantine", list(QUARANTINE))
+    return account(judged, lines)
 
 
 def delivery_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
